@@ -138,17 +138,27 @@ def to_centre(boxes: np.ndarray) -> np.ndarray:
     """Corners to (cx, cy, s, r)."""
     w = boxes[:, 2] - boxes[:, 0]
     h = boxes[:, 3] - boxes[:, 1]
+    out = np.empty((len(boxes), 4))
+    out[:, 0] = boxes[:, 0] + w / 2.0
+    out[:, 1] = boxes[:, 1] + h / 2.0
+    out[:, 2] = w * h
     with np.errstate(divide="ignore", invalid="ignore"):
-        r = w / h
-    return np.stack([boxes[:, 0] + w / 2.0, boxes[:, 1] + h / 2.0, w * h, r], axis=1)
+        out[:, 3] = w / h
+    return out
 
 
 def to_corners(state: np.ndarray) -> np.ndarray:
     """(cx, cy, s, r) to corners, ``w = sqrt(s*r)`` and ``h = s/w``."""
     with np.errstate(divide="ignore", invalid="ignore"):
-        w = np.sqrt(state[:, 2] * state[:, 3])
-        h = state[:, 2] / w
-    return np.stack([state[:, 0] - w / 2.0, state[:, 1] - h / 2.0, state[:, 0] + w / 2.0, state[:, 1] + h / 2.0], axis=1)
+        half_w = np.sqrt(state[:, 2] * state[:, 3])
+        half_h = state[:, 2] / half_w / 2.0
+    half_w /= 2.0
+    out = np.empty((len(state), 4))
+    out[:, 0] = state[:, 0] - half_w
+    out[:, 1] = state[:, 1] - half_h
+    out[:, 2] = state[:, 0] + half_w
+    out[:, 3] = state[:, 1] + half_h
+    return out
 
 
 class Tracker:
@@ -254,8 +264,10 @@ class Tracker:
             if not finite.all():
                 self._keep(finite)
                 pred = pred[finite]
-        iou = iou_matrix(dets, pred)
-        matches, un_d, _, _ = associate(iou, self.iou_threshold)
+        if len(pred) and len(dets):
+            matches, un_d, _, _ = associate(iou_matrix(dets, pred), self.iou_threshold)
+        else:
+            matches, un_d = [], list(range(len(dets)))
         if matches:
             d_idx = np.array([d for d, _ in matches])
             t_idx = np.array([t for _, t in matches])

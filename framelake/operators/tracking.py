@@ -124,18 +124,15 @@ def _track_sorted_partitions(seq: str, frame: str, max_age: int, min_hits: int,
                 tid, x1, y1, x2, y2 = row
                 out.append((key[0], key[1], f, tid, x1, y1, x2, y2, None, None, None, None, True, None, None, None))
 
-        def process(rows: pd.DataFrame):
-            key = (rows[seq].iat[0], int(rows["chunk"].iat[0]))
-            f = int(rows[frame].iat[0])
+        def process(key, f, dets):
             if key != state["key"]:
                 close_chunk()
                 t = Tracker(max_age, min_hits, iou_threshold, report_all=report_all)
                 t.last_frame = f - 1
                 state.update(tracker=t, key=key, seconds=0.0, first=f)
             t = state["tracker"]
-            dets = rows[["x1", "y1", "x2", "y2"]].to_numpy(dtype=float)
             tic = time.perf_counter()
-            gap_rows = t.advance_to(f)
+            gap_rows = t.advance_to(f) if f > t.last_frame + 1 else ()
             rows_out = t.step(f, dets)
             state["seconds"] += time.perf_counter() - tic
             for gf, *r in gap_rows:
@@ -156,17 +153,25 @@ def _track_sorted_partitions(seq: str, frame: str, max_age: int, min_hits: int,
                 pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            keys = (pdf[seq].astype(str) + "\x00" + pdf["chunk"].astype(str) + "\x00" + pdf[frame].astype(str)).to_numpy()
-            change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+            seqs = pdf[seq].to_numpy()
+            chunks = pdf["chunk"].to_numpy()
+            frames = pdf[frame].to_numpy()
+            boxes = pdf[["x1", "y1", "x2", "y2"]].to_numpy(dtype=float)
+            change = np.flatnonzero((seqs[1:] != seqs[:-1]) | (chunks[1:] != chunks[:-1]) | (frames[1:] != frames[:-1])) + 1
             bounds = np.concatenate([[0], change, [len(pdf)]])
-            for lo, hi in zip(bounds[:-2], bounds[1:-1]):
-                process(pdf.iloc[lo:hi])
+            for lo, hi in zip(bounds[:-2].tolist(), bounds[1:-1].tolist()):
+                process((seqs[lo], int(chunks[lo])), int(frames[lo]), boxes[lo:hi])
             carry = pdf.iloc[bounds[-2] :]
             res = drain()
             if res is not None:
                 yield res
         if carry is not None and len(carry):
-            process(carry)
+            seqs = carry[seq].to_numpy()
+            process(
+                (seqs[0], int(carry["chunk"].iat[0])),
+                int(carry[frame].iat[0]),
+                carry[["x1", "y1", "x2", "y2"]].to_numpy(dtype=float),
+            )
         close_chunk()
         res = drain()
         if res is not None:
