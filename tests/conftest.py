@@ -54,9 +54,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+        return "nan" if math.isnan(v) else v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dict):
@@ -68,18 +66,34 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return round(v, 4)
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x) for x in v)
+    return v
+
+
 def normalise(rows) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda r: repr(_sort_key(r)))
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, duck_rows, columns=None):
-    """Compare a Spark result with DuckDB rows as multisets, floats to 6 decimals."""
+    """Compare a Spark result with DuckDB rows as multisets; floats within 1e-9."""
     cols = columns or spark_df.columns
     got = normalise(spark_df.select(*cols).collect())
     want = normalise(duck_rows)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert same_value(g, w), f"{g} != {w}"
 
 
 def check_sql(spark, data_dir, fn, sql, columns=None):
