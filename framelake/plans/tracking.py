@@ -280,3 +280,17 @@ def tracking_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     _, chunks = run_tracker(detection_boxes(mot))
     lengths = mot.groupBy("sequence").agg(F.max("frame").alias("last"))
     return tracking_summary_of(chunks, lengths)
+
+
+def track_mot_files(spark: SparkSession, root: str, out_dir: str, phase: str = "train", **params) -> DataFrame:
+    """The batch tracking job: read ``<root>/<phase>/*/det/det.txt``, track every sequence,
+    write ``<out_dir>/<sequence>.txt`` (overwriting), and return frames processed and tracker seconds.
+    """
+    from framelake.sources.mot import read_mot, write_per_key
+
+    mot = read_mot(spark, root, phase)
+    rows, chunks = run_tracker(detection_boxes(mot), **params)
+    lines = mot_lines(rows)
+    write_per_key(lines, "sequence", ["line_no"], out_dir, lambda seq: f"{seq}.txt")
+    lengths = mot.groupBy("sequence").agg(F.max("frame").alias("last"))
+    return tracking_summary_of(chunks, lengths)
