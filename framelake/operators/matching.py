@@ -77,12 +77,13 @@ def _boxes(arr) -> tuple[np.ndarray, np.ndarray]:
     return idx, box
 
 
-def match_packed(packed: DataFrame, keys: list[str], threshold: float = 0.3) -> DataFrame:
+def match_packed(packed: DataFrame, keys: list[str], threshold: float = 0.3, with_optimal: bool = True) -> DataFrame:
     """Run association on every packed frame; one output row per outcome.
 
     ``kind`` is ``match`` (accepted pair), ``unmatched_det`` (with ``reason`` 'unassigned' or
     'rejected'), ``unmatched_trk``, or ``optimal`` (one per frame with both sides: ``n_dets``,
-    ``n_trks`` and the largest total IoU over one-to-one matchings of size min(n, m)).
+    ``n_trks`` and the largest total IoU over one-to-one matchings of size min(n, m)), which is
+    only computed when ``with_optimal`` is set.
     """
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in packed.schema.fields if f.name in keys)
     schema = f"{key_schema}, {MATCH_SCHEMA}"
@@ -96,7 +97,7 @@ def match_packed(packed: DataFrame, keys: list[str], threshold: float = 0.3) ->
                 t_idx, t_box = _boxes(rec.trks)
                 iou = iou_matrix(d_box, t_box)
                 n, m = iou.shape
-                if n and m:
+                if with_optimal and n and m:
                     best = max_weight_matching(iou)
                     total = float(sum(iou[i, j] for i, j in best))
                     rows.append((*k, "optimal", None, None, None, None, n, m, total))
