@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -200,7 +201,10 @@ def run_tracker(
     """
     spark = boxes.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunked = boxes.select(seq, frame, order, "x1", "y1", "x2", "y2").join(_chunks(boxes, seq, frame, max_age), [seq, frame])
+    # The boxes feed two branches (chunk boundaries and the tracker input); keep them once
+    # instead of recomputing their whole lineage, which may include a model or a dedup shuffle.
+    boxes = boxes.select(seq, frame, order, "x1", "y1", "x2", "y2").persist(StorageLevel.MEMORY_AND_DISK)
+    chunked = boxes.join(_chunks(boxes, seq, frame, max_age), [seq, frame])
     ordered = chunked.repartition(n, seq, "chunk").sortWithinPartitions(seq, "chunk", frame, order)
     raw = ordered.select(seq, "chunk", frame, "x1", "y1", "x2", "y2").mapInPandas(
         _track_sorted_partitions(seq, frame, max_age, min_hits, iou_threshold, report_all),
