@@ -425,3 +425,12 @@ def map_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user frame function (here: the image negative) applied to every record on executors."""
     m = tables.messages(spark, data_dir).select(*RECORD, "value")
     return fr.map_frames(m, fr.invert, "value", "result")
+
+
+def transcode_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct record re-encoded as a baseline JPEG in the JVM; undecodable ones are null."""
+    from framelake.functions.jpeg import to_jpeg
+
+    m = distinct_records(tables.messages(spark, data_dir))
+    geo = bmp.geometry("value")
+    return m.select(*RECORD, geo["width"].alias("width"), geo["height"].alias("height"), to_jpeg(spark, "value").alias("content"))

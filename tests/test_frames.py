@@ -71,3 +71,27 @@ def test_gray_and_tensors(spark, tiny_dir):
         assert t.n_values == 3 * 416 * 416
         for got, mean in ((t.mean_r, d.mean_r), (t.mean_g, d.mean_g), (t.mean_b, d.mean_b)):
             assert abs(got - 0.00392 * mean) <= 0.01 * 0.00392 * mean + 1e-9
+
+
+def test_transcode_round_trip(spark, tiny_dir, tmp_path):
+    rows = frames.transcode_frames(spark, tiny_dir).collect()
+    dec = {(r.topic, r.partition, r.offset): r for r in frames.decode_frames(spark, tiny_dir).collect()}
+    assert len(rows) == len(dec)
+    for i, r in enumerate(rows):
+        d = dec[(r.topic, r.partition, r.offset)]
+        assert (r.content is not None) == d.ok
+        if r.content is not None:
+            (tmp_path / f"{i:05d}.jpg").write_bytes(bytes(r.content))
+    images = spark.read.format("image").load(str(tmp_path)).select("image.*").collect()
+    ok = [d for d in dec.values() if d.ok]
+    assert len(images) == len(ok)
+    by_size = {}
+    for d in ok:
+        by_size.setdefault((d.width, d.height), []).append(d)
+    for im in images:
+        arr = np.frombuffer(bytes(im.data), dtype=np.uint8).reshape(im.height, im.width, im.nChannels)
+        means = arr.reshape(-1, im.nChannels)[:, :3].mean(axis=0)
+        assert any(
+            max(abs(means[0] - d.mean_b), abs(means[1] - d.mean_g), abs(means[2] - d.mean_r)) <= 3
+            for d in by_size[(im.width, im.height)]
+        )
