@@ -63,6 +63,11 @@ def max_weight_matching(weight: np.ndarray) -> list[tuple[int, int]]:
     transposed = n > m
     cost = -(weight.T if transposed else weight).astype(float)
     n, m = cost.shape
+    if n * m <= SMALL_MATRIX:
+        pairs = _small_matching(cost.tolist(), n, m)
+        if transposed:
+            pairs = [(c, r) for r, c in pairs]
+        return sorted(pairs)
     u = np.zeros(n + 1)
     v = np.zeros(m + 1)
     p = np.zeros(m + 1, dtype=int)  # p[j]: row (1-based) matched to column j
@@ -101,6 +106,55 @@ def max_weight_matching(weight: np.ndarray) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+SMALL_MATRIX = 400
+
+
+def _small_matching(cost: list[list[float]], n: int, m: int) -> list[tuple[int, int]]:
+    """The same shortest-augmenting-path method on Python lists (faster for small matrices)."""
+    inf = float("inf")
+    u = [0.0] * (n + 1)
+    v = [0.0] * (m + 1)
+    p = [0] * (m + 1)
+    way = [0] * (m + 1)
+    for i in range(1, n + 1):
+        p[0] = i
+        j0 = 0
+        minv = [inf] * (m + 1)
+        used = [False] * (m + 1)
+        while True:
+            used[j0] = True
+            i0 = p[j0]
+            row = cost[i0 - 1]
+            ui0 = u[i0]
+            delta = inf
+            j1 = 0
+            for j in range(1, m + 1):
+                if not used[j]:
+                    cur = row[j - 1] - ui0 - v[j]
+                    if cur < minv[j]:
+                        minv[j] = cur
+                        way[j] = j0
+                    if minv[j] < delta:
+                        delta = minv[j]
+                        j1 = j
+            for j in range(m + 1):
+                if used[j]:
+                    u[p[j]] += delta
+                    v[j] -= delta
+                else:
+                    minv[j] -= delta
+            j0 = j1
+            if p[j0] == 0:
+                break
+        while True:
+            j1 = way[j0]
+            p[j0] = p[j1]
+            j0 = j1
+            if j0 == 0:
+                break
+    return [(p[j] - 1, j - 1) for j in range(1, m + 1) if p[j] != 0]
+
+
 def associate(iou: np.ndarray, threshold: float = 0.3):
     """Match detections (rows) to predicted boxes (columns).
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from framelake.functions.boxes import is_finite
 from framelake.operators.ordered import previous_row, running_max
 from framelake.operators.tracker import Tracker, smooth
+from framelake.session import materialize
 
 FRAME_BLOCK = 1 << 16
 
@@ -210,10 +211,9 @@ def run_tracker(
         _track_sorted_partitions(seq, frame, max_age, min_hits, iou_threshold, report_all),
         RAW_SCHEMA.format(seq=seq, frame=frame),
     )
-    # The tracker output is read twice (tracks and per-chunk births). Both branches read the same
-    # exchange, so the tracker runs once and its output sits in shuffle files that survive the
-    # loss of the executor that produced them.
-    shared = raw.repartition(n, seq, "chunk")
+    # The tracker output is read twice (tracks and per-chunk births); it is computed once and
+    # its lineage cut, so the tracker never runs twice for one result.
+    shared = materialize(raw)
     summary = shared.where(F.col("births").isNotNull())
     before = Window.partitionBy(seq).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = summary.select(

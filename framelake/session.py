@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "framelake") -> SparkSession:
@@ -30,8 +32,29 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    return conf or None
+    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if conf:
+        spark.sparkContext.setCheckpointDir(conf)
+        return spark.sparkContext.getCheckpointDir()
+    return None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for results that several branches read.
+
+    With a checkpoint folder (shared storage) the rows are written there as a Parquet table and
+    survive the loss of any executor; without one they are kept with ``MEMORY_AND_DISK`` and
+    recomputed from lineage if lost.
+    """
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if base:
+        path = f"{base.rstrip('/')}/framelake-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def scratch_location(spark: SparkSession, name: str) -> str:
