@@ -235,55 +235,69 @@ class Tracker:
         self.last_frame = 0
         self._empty()
 
+    # Float state per track, one row each: position (cx, cy, s, r), velocity (vx, vy, vs) and the
+    # per-axis covariances a (4), b (3), c (3). Integer counters: age, hits, hit streak, frames
+    # since the last update. Keeping them in two matrices keeps the per-frame NumPy calls few.
+    POS, VEL, A, B, C = slice(0, 4), slice(4, 7), slice(7, 11), slice(11, 14), slice(14, 17)
+    AGE, HITS, STREAK, SINCE = 0, 1, 2, 3
+
     def _empty(self) -> None:
         self.ids = np.zeros(0, dtype=np.int64)
-        self.pos = np.zeros((0, 4))
-        self.vel = np.zeros((0, 3))
-        self.a = np.zeros((0, 4))
-        self.b = np.zeros((0, 3))
-        self.c = np.zeros((0, 3))
-        self.age = np.zeros(0, dtype=np.int64)
-        self.hits = np.zeros(0, dtype=np.int64)
-        self.streak = np.zeros(0, dtype=np.int64)
-        self.since = np.zeros(0, dtype=np.int64)
+        self.st = np.zeros((0, 17))
+        self.cnt = np.zeros((0, 4), dtype=np.int64)
+
+    pos = property(lambda self: self.st[:, Tracker.POS])
+    vel = property(lambda self: self.st[:, Tracker.VEL])
+    a = property(lambda self: self.st[:, Tracker.A])
+    b = property(lambda self: self.st[:, Tracker.B])
+    c = property(lambda self: self.st[:, Tracker.C])
+    age = property(lambda self: self.cnt[:, Tracker.AGE])
+    hits = property(lambda self: self.cnt[:, Tracker.HITS])
+    streak = property(lambda self: self.cnt[:, Tracker.STREAK])
+    since = property(lambda self: self.cnt[:, Tracker.SINCE])
 
     @property
     def live(self) -> int:
         return len(self.ids)
 
     def _keep(self, mask: np.ndarray) -> None:
-        for name in ("ids", "pos", "vel", "a", "b", "c", "age", "hits", "streak", "since"):
-            setattr(self, name, getattr(self, name)[mask])
+        self.ids = self.ids[mask]
+        self.st = self.st[mask]
+        self.cnt = self.cnt[mask]
 
     def predict(self) -> np.ndarray:
         """Advance every track one frame and return the predicted corners."""
         if self.live == 0:
             return np.zeros((0, 4))
-        stop = self.pos[:, 2] + self.vel[:, 2] <= 0
-        self.vel[stop, 2] = 0.0
-        self.pos[:, :3] += self.vel
-        self.a[:, :3] += 2.0 * self.b + self.c + Q_POS
-        self.a[:, 3] += Q_POS
-        self.b += self.c
-        self.c += Q_VEL
-        self.age += 1
-        self.streak[self.since > 0] = 0
-        self.since += 1
-        return to_corners(self.pos)
+        st, cnt = self.st, self.cnt
+        st[st[:, 2] + st[:, 6] <= 0, 6] = 0.0
+        st[:, 0:3] += st[:, 4:7]
+        st[:, 7:10] += 2.0 * st[:, 11:14] + st[:, 14:17] + Q_POS
+        st[:, 10] += Q_POS
+        st[:, 11:14] += st[:, 14:17]
+        st[:, 14:17] += Q_VEL
+        cnt[:, 0] += 1
+        cnt[cnt[:, 3] > 0, 2] = 0
+        cnt[:, 3] += 1
+        return to_corners(st[:, 0:4])
 
     def correct(self, idx: np.ndarray, z: np.ndarray) -> None:
         """Kalman correction of tracks ``idx`` with measurements ``z`` (cx, cy, s, r)."""
-        a, b, c = self.a[idx], self.b[idx], self.c[idx]
+        S = self.st[idx]
+        a, b, c = S[:, 7:11], S[:, 11:14], S[:, 14:17]
         s = a + R_MEAS
-        e = z - self.pos[idx]
-        self.pos[idx] = self.pos[idx] + e * a / s
-        self.vel[idx] = self.vel[idx] + e[:, :3] * b / s[:, :3]
-        self.c[idx] = c - b * b / s[:, :3]
-        self.b[idx] = b * R_MEAS[:3] / s[:, :3]
-        self.a[idx] = a * R_MEAS / s
-        self.since[idx] = 0
-        self.hits[idx] += 1
-        self.streak[idx] += 1
+        s3 = s[:, :3]
+        e = z - S[:, 0:4]
+        S[:, 0:4] += e * a / s
+        S[:, 4:7] += e[:, :3] * b / s3
+        S[:, 14:17] = c - b * b / s3
+        S[:, 11:14] = b * R_MEAS[:3] / s3
+        S[:, 7:11] = a * R_MEAS / s
+        self.st[idx] = S
+        K = self.cnt[idx]
+        K[:, 3] = 0
+        K[:, 1:3] += 1
+        self.cnt[idx] = K
 
     def start(self, z: np.ndarray) -> None:
         """Start one track per measurement row, numbering them in order."""
@@ -293,16 +307,12 @@ class Tracker:
         self.ids = np.concatenate([self.ids, np.arange(self.next_id, self.next_id + k, dtype=np.int64)])
         self.next_id += k
         self.births += k
-        self.pos = np.concatenate([self.pos, z])
-        self.vel = np.concatenate([self.vel, np.zeros((k, 3))])
-        self.a = np.concatenate([self.a, np.full((k, 4), P0_POS)])
-        self.b = np.concatenate([self.b, np.zeros((k, 3))])
-        self.c = np.concatenate([self.c, np.full((k, 3), P0_VEL)])
-        zeros = np.zeros(k, dtype=np.int64)
-        self.age = np.concatenate([self.age, zeros])
-        self.hits = np.concatenate([self.hits, zeros])
-        self.streak = np.concatenate([self.streak, zeros])
-        self.since = np.concatenate([self.since, zeros])
+        new = np.zeros((k, 17))
+        new[:, 0:4] = z
+        new[:, 7:11] = P0_POS
+        new[:, 14:17] = P0_VEL
+        self.st = np.concatenate([self.st, new])
+        self.cnt = np.concatenate([self.cnt, np.zeros((k, 4), dtype=np.int64)])
 
     def step(self, frame: int, dets: np.ndarray) -> list[tuple]:
         """Process frame ``frame`` with corner boxes ``dets`` (n x 4, in order); return emitted rows.
@@ -397,10 +407,11 @@ class Tracker:
         t.births = d["births"]
         t.last_frame = d["last_frame"]
         t.ids = np.array(d["ids"], dtype=np.int64)
-        for name, width in (("pos", 4), ("vel", 3), ("a", 4), ("b", 3), ("c", 3)):
-            setattr(t, name, np.array(d[name], dtype=float).reshape(-1, width))
-        for name in ("age", "hits", "streak", "since"):
-            setattr(t, name, np.array(d[name], dtype=np.int64))
+        k = len(t.ids)
+        parts = [np.array(d[name], dtype=float).reshape(k, width) for name, width in
+                 (("pos", 4), ("vel", 3), ("a", 4), ("b", 3), ("c", 3))]
+        t.st = np.concatenate(parts, axis=1) if k else np.zeros((0, 17))
+        t.cnt = np.stack([np.array(d[n], dtype=np.int64) for n in ("age", "hits", "streak", "since")], axis=1) if k else np.zeros((0, 4), dtype=np.int64)
         return t
 
 
