@@ -201,7 +201,8 @@ def run_tracker(
     tracker and ``frames`` stepped.
     """
     spark = boxes.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Chunks differ a lot in length; a few tasks per core keep the longest from idling the rest.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
     # The boxes feed two branches (chunk boundaries and the tracker input); keep them once
     # instead of recomputing their whole lineage, which may include a model or a dedup shuffle.
     boxes = boxes.select(seq, frame, order, "x1", "y1", "x2", "y2").persist(StorageLevel.MEMORY_AND_DISK)
