@@ -24,6 +24,7 @@ pairs (cx, cy, s) plus the aspect r, each with a 2x2 (or 1x1) covariance ``[[a,
 from __future__ import annotations
 
 import json
+import math
 
 import numpy as np
 
@@ -155,31 +156,37 @@ def _small_matching(cost: list[list[float]], n: int, m: int) -> list[tuple[int,
     return [(p[j] - 1, j - 1) for j in range(1, m + 1) if p[j] != 0]
 
 
-def associate(iou: np.ndarray, threshold: float = 0.3):
+def associate(iou, threshold: float = 0.3):
     """Match detections (rows) to predicted boxes (columns).
 
     When at least one pair is strictly above the threshold and no box is in two such pairs,
     those pairs are the matching; otherwise the maximum-total matching is used. Pairs below
     the threshold are then rejected (exactly the threshold is kept).
 
-    Returns ``(matches, unmatched_dets, unmatched_trks, rejected_dets)`` where
-    ``unmatched_dets`` lists unassigned detections in index order followed by rejected ones.
+    ``iou`` is an n x m NumPy array or a list of n rows. Returns ``(matches, unmatched_dets,
+    unmatched_trks, rejected_dets)`` where ``unmatched_dets`` lists unassigned detections in
+    index order followed by rejected ones.
     """
-    n, m = iou.shape
+    rows = iou.tolist() if isinstance(iou, np.ndarray) else iou
+    n = len(rows)
+    m = len(rows[0]) if n else (iou.shape[1] if isinstance(iou, np.ndarray) else 0)
     if m == 0 or n == 0:
         return [], list(range(n)), list(range(m)), []
-    strong = iou > threshold
-    if strong.any() and strong.sum(axis=1).max() == 1 and strong.sum(axis=0).max() == 1:
-        pairs = [(int(d), int(t)) for d, t in np.argwhere(strong)]
+    strong = [(d, t) for d in range(n) for t in range(m) if rows[d][t] > threshold]
+    dets_hit = [d for d, _ in strong]
+    trks_hit = [t for _, t in strong]
+    if strong and len(set(dets_hit)) == len(dets_hit) and len(set(trks_hit)) == len(trks_hit):
+        pairs = strong
     else:
-        pairs = max_weight_matching(np.nan_to_num(iou, nan=0.0))
+        clean = [[0.0 if v != v else v for v in row] for row in rows]
+        pairs = max_weight_matching(np.array(clean)) if n * m > SMALL_MATRIX else _matching_lists(clean, n, m)
     got_d = {d for d, _ in pairs}
     got_t = {t for _, t in pairs}
     un_d = [d for d in range(n) if d not in got_d]
     un_t = [t for t in range(m) if t not in got_t]
     matches, rejected = [], []
     for d, t in pairs:
-        if iou[d, t] < threshold:
+        if rows[d][t] < threshold:
             un_d.append(d)
             un_t.append(t)
             rejected.append(d)
@@ -188,33 +195,112 @@ def associate(iou: np.ndarray, threshold: float = 0.3):
     return matches, un_d, un_t, rejected
 
 
-def to_centre(boxes: np.ndarray) -> np.ndarray:
+def _matching_lists(weight: list[list[float]], n: int, m: int) -> list[tuple[int, int]]:
+    """Maximum-total matching of a small weight matrix given as lists."""
+    if n <= m:
+        return sorted(_small_matching([[-v for v in row] for row in weight], n, m))
+    cols = [[-weight[d][t] for d in range(n)] for t in range(m)]
+    return sorted((d, t) for t, d in _small_matching(cols, m, n))
+
+
+def _corners(cx: float, cy: float, s: float, r: float) -> tuple[float, float, float, float] | None:
+    """(cx, cy, s, r) to corners with ``w = sqrt(s*r)`` and ``h = s/w``; None when not finite."""
+    sr = s * r
+    if not sr > 0.0:
+        return None
+    w = math.sqrt(sr)
+    half_h = s / w / 2.0
+    half_w = w / 2.0
+    box = (cx - half_w, cy - half_h, cx + half_w, cy + half_h)
+    return box if all(math.isfinite(v) for v in box) else None
+
+
+def _centre(x1: float, y1: float, x2: float, y2: float) -> list[float]:
     """Corners to (cx, cy, s, r)."""
-    w = boxes[:, 2] - boxes[:, 0]
-    h = boxes[:, 3] - boxes[:, 1]
-    out = np.empty((len(boxes), 4))
-    out[:, 0] = boxes[:, 0] + w / 2.0
-    out[:, 1] = boxes[:, 1] + h / 2.0
-    out[:, 2] = w * h
-    with np.errstate(divide="ignore", invalid="ignore"):
-        out[:, 3] = w / h
-    return out
+    w = x2 - x1
+    h = y2 - y1
+    r = w / h if h != 0 else (math.copysign(math.inf, w) if w != 0 else math.nan)
+    return [x1 + w / 2.0, y1 + h / 2.0, w * h, r]
 
 
-def to_corners(state: np.ndarray) -> np.ndarray:
-    """(cx, cy, s, r) to corners, ``w = sqrt(s*r)`` and ``h = s/w``."""
-    with np.errstate(divide="ignore", invalid="ignore"):
-        half_w = np.sqrt(state[:, 2] * state[:, 3])
-        half_h = state[:, 2] / half_w / 2.0
-    half_w /= 2.0
-    out = np.empty((len(state), 4))
-    out[:, 0] = state[:, 0] - half_w
-    out[:, 1] = state[:, 1] - half_h
-    out[:, 2] = state[:, 0] + half_w
-    out[:, 3] = state[:, 1] + half_h
+def _iou(dets: list, trks: list) -> list[list[float]]:
+    """IoU of corner boxes, detections as rows and tracks as columns."""
+    out = []
+    for d0, d1, d2, d3 in dets:
+        area_d = (d2 - d0) * (d3 - d1)
+        row = []
+        for t0, t1, t2, t3 in trks:
+            iw = min(d2, t2) - max(d0, t0)
+            ih = min(d3, t3) - max(d1, t1)
+            inter = (iw if iw > 0.0 else 0.0) * (ih if ih > 0.0 else 0.0)
+            union = area_d + (t2 - t0) * (t3 - t1) - inter
+            row.append(inter / union if union > 0 else 0.0)
+        out.append(row)
     return out
 
 
+class Track:
+    """One track: state (cx, cy, s, r), velocities (vx, vy, vs), per-axis covariances and counters."""
+
+    __slots__ = ("id", "x", "v", "a", "b", "c", "age", "hits", "streak", "since")
+
+    def __init__(self, track_id: int, z: list[float]):
+        self.id = track_id
+        self.x = list(z)
+        self.v = [0.0, 0.0, 0.0]
+        self.a = [P0_POS] * 4
+        self.b = [0.0, 0.0, 0.0]
+        self.c = [P0_VEL] * 3
+        self.age = self.hits = self.streak = self.since = 0
+
+    def predict(self) -> tuple[float, float, float, float] | None:
+        """Advance one frame; return the predicted corners (None when not finite)."""
+        x, v, a, b, c = self.x, self.v, self.a, self.b, self.c
+        if x[2] + v[2] <= 0:
+            v[2] = 0.0
+        for i in range(3):
+            x[i] += v[i]
+            a[i] += 2.0 * b[i] + c[i] + Q_POS
+            b[i] += c[i]
+            c[i] += Q_VEL_LIST[i]
+        a[3] += Q_POS
+        self.age += 1
+        if self.since > 0:
+            self.streak = 0
+        self.since += 1
+        return _corners(*x)
+
+    def correct(self, z: list[float]) -> None:
+        """Kalman correction with measurement ``z`` = (cx, cy, s, r)."""
+        x, v, a, b, c = self.x, self.v, self.a, self.b, self.c
+        for i in range(4):
+            s = a[i] + R_LIST[i]
+            e = z[i] - x[i]
+            x[i] = x[i] + e * a[i] / s
+            if i < 3:
+                v[i] = v[i] + e * b[i] / s
+                c[i] = c[i] - b[i] * b[i] / s
+                b[i] = b[i] * R_LIST[i] / s
+            a[i] = a[i] * R_LIST[i] / s
+        self.since = 0
+        self.hits += 1
+        self.streak += 1
+
+    def state(self) -> dict:
+        return {k: getattr(self, k) for k in self.__slots__}
+
+    @classmethod
+    def from_state(cls, d: dict) -> "Track":
+        t = cls.__new__(cls)
+        for k in cls.__slots__:
+            setattr(t, k, d[k])
+        return t
+
+
+Q_VEL_LIST = [float(q) for q in Q_VEL]
+R_LIST = [float(r) for r in R_MEAS]
+
+
 class Tracker:
     """Live tracks of one sequence and the counters that number new ones."""
 
@@ -233,88 +319,13 @@ class Tracker:
         self.next_id = next_id
         self.births = 0
         self.last_frame = 0
-        self._empty()
-
-    # Float state per track, one row each: position (cx, cy, s, r), velocity (vx, vy, vs) and the
-    # per-axis covariances a (4), b (3), c (3). Integer counters: age, hits, hit streak, frames
-    # since the last update. Keeping them in two matrices keeps the per-frame NumPy calls few.
-    POS, VEL, A, B, C = slice(0, 4), slice(4, 7), slice(7, 11), slice(11, 14), slice(14, 17)
-    AGE, HITS, STREAK, SINCE = 0, 1, 2, 3
-
-    def _empty(self) -> None:
-        self.ids = np.zeros(0, dtype=np.int64)
-        self.st = np.zeros((0, 17))
-        self.cnt = np.zeros((0, 4), dtype=np.int64)
-
-    pos = property(lambda self: self.st[:, Tracker.POS])
-    vel = property(lambda self: self.st[:, Tracker.VEL])
-    a = property(lambda self: self.st[:, Tracker.A])
-    b = property(lambda self: self.st[:, Tracker.B])
-    c = property(lambda self: self.st[:, Tracker.C])
-    age = property(lambda self: self.cnt[:, Tracker.AGE])
-    hits = property(lambda self: self.cnt[:, Tracker.HITS])
-    streak = property(lambda self: self.cnt[:, Tracker.STREAK])
-    since = property(lambda self: self.cnt[:, Tracker.SINCE])
+        self.tracks: list[Track] = []
 
     @property
     def live(self) -> int:
-        return len(self.ids)
-
-    def _keep(self, mask: np.ndarray) -> None:
-        self.ids = self.ids[mask]
-        self.st = self.st[mask]
-        self.cnt = self.cnt[mask]
-
-    def predict(self) -> np.ndarray:
-        """Advance every track one frame and return the predicted corners."""
-        if self.live == 0:
-            return np.zeros((0, 4))
-        st, cnt = self.st, self.cnt
-        st[st[:, 2] + st[:, 6] <= 0, 6] = 0.0
-        st[:, 0:3] += st[:, 4:7]
-        st[:, 7:10] += 2.0 * st[:, 11:14] + st[:, 14:17] + Q_POS
-        st[:, 10] += Q_POS
-        st[:, 11:14] += st[:, 14:17]
-        st[:, 14:17] += Q_VEL
-        cnt[:, 0] += 1
-        cnt[cnt[:, 3] > 0, 2] = 0
-        cnt[:, 3] += 1
-        return to_corners(st[:, 0:4])
-
-    def correct(self, idx: np.ndarray, z: np.ndarray) -> None:
-        """Kalman correction of tracks ``idx`` with measurements ``z`` (cx, cy, s, r)."""
-        S = self.st[idx]
-        a, b, c = S[:, 7:11], S[:, 11:14], S[:, 14:17]
-        s = a + R_MEAS
-        s3 = s[:, :3]
-        e = z - S[:, 0:4]
-        S[:, 0:4] += e * a / s
-        S[:, 4:7] += e[:, :3] * b / s3
-        S[:, 14:17] = c - b * b / s3
-        S[:, 11:14] = b * R_MEAS[:3] / s3
-        S[:, 7:11] = a * R_MEAS / s
-        self.st[idx] = S
-        K = self.cnt[idx]
-        K[:, 3] = 0
-        K[:, 1:3] += 1
-        self.cnt[idx] = K
-
-    def start(self, z: np.ndarray) -> None:
-        """Start one track per measurement row, numbering them in order."""
-        k = len(z)
-        if k == 0:
-            return
-        self.ids = np.concatenate([self.ids, np.arange(self.next_id, self.next_id + k, dtype=np.int64)])
-        self.next_id += k
-        self.births += k
-        new = np.zeros((k, 17))
-        new[:, 0:4] = z
-        new[:, 7:11] = P0_POS
-        new[:, 14:17] = P0_VEL
-        self.st = np.concatenate([self.st, new])
-        self.cnt = np.concatenate([self.cnt, np.zeros((k, 4), dtype=np.int64)])
-
-    def step(self, frame: int, dets: np.ndarray) -> list[tuple]:
+        return len(self.tracks)
+
+    def step(self, frame: int, dets) -> list[tuple]:
         """Process frame ``frame`` with corner boxes ``dets`` (n x 4, in order); return emitted rows.
 
         Rows are ``(track_id, x1, y1, x2, y2)``, newest track first. With ``report_all`` every
@@ -322,49 +333,49 @@ class Tracker:
         time_since_update, emitted)``.
         """
         self.last_frame = frame
-        pred = self.predict()
-        if len(pred):
-            finite = np.isfinite(pred).all(axis=1)
-            if not finite.all():
-                self._keep(finite)
-                pred = pred[finite]
-        if len(pred) and len(dets):
-            matches, un_d, _, _ = associate(iou_matrix(dets, pred), self.iou_threshold)
+        boxes = dets.tolist() if isinstance(dets, np.ndarray) else [list(d) for d in dets]
+        kept, predicted = [], []
+        for t in self.tracks:
+            p = t.predict()
+            if p is not None:
+                kept.append(t)
+                predicted.append(p)
+        self.tracks = kept
+        if boxes and predicted:
+            matches, un_d, _, _ = associate(_iou(boxes, predicted), self.iou_threshold)
         else:
-            matches, un_d = [], list(range(len(dets)))
-        if matches:
-            d_idx = np.array([d for d, _ in matches])
-            t_idx = np.array([t for _, t in matches])
-            self.correct(t_idx, to_centre(dets[d_idx]))
-        if un_d:
-            self.start(to_centre(dets[np.array(un_d)]))
+            matches, un_d = [], list(range(len(boxes)))
+        for d, t in matches:
+            kept[t].correct(_centre(*boxes[d]))
+        for d in un_d:
+            self.tracks.append(Track(self.next_id, _centre(*boxes[d])))
+            self.next_id += 1
+            self.births += 1
         out: list[tuple] = []
-        if self.live:
-            show = (self.since < 1) & ((self.streak >= self.min_hits) | (frame <= self.min_hits))
-            if self.report_all:
-                boxes = to_corners(self.pos)
-                for i in range(self.live - 1, -1, -1):
-                    out.append(
-                        (
-                            int(self.ids[i]),
-                            *map(float, boxes[i]),
-                            int(self.age[i]),
-                            int(self.hits[i]),
-                            int(self.streak[i]),
-                            int(self.since[i]),
-                            bool(show[i]),
-                        )
-                    )
-            elif show.any():
-                boxes = to_corners(self.pos[show])
-                ids = self.ids[show]
-                for i in range(len(ids) - 1, -1, -1):
-                    out.append((int(ids[i]), *map(float, boxes[i])))
-            alive = self.since <= self.max_age
-            if not alive.all():
-                self._keep(alive)
+        alive = []
+        for t in reversed(self.tracks):
+            shown = t.since < 1 and (t.streak >= self.min_hits or frame <= self.min_hits)
+            if shown or self.report_all:
+                box = _corners(*t.x)
+                corners = box if box is not None else self._raw_corners(t.x)
+                row = (t.id, *corners)
+                if self.report_all:
+                    row = (*row, t.age, t.hits, t.streak, t.since, shown)
+                out.append(row)
+            if t.since <= self.max_age:
+                alive.append(t)
+        alive.reverse()
+        self.tracks = alive
         return out
 
+    @staticmethod
+    def _raw_corners(x: list[float]) -> tuple[float, float, float, float]:
+        """Corners without the finiteness check (NaN where the state has no real size)."""
+        sr = x[2] * x[3]
+        w = math.sqrt(sr) if sr >= 0 else math.nan
+        half_h = x[2] / w / 2.0 if w else math.nan
+        return (x[0] - w / 2.0, x[1] - half_h, x[0] + w / 2.0, x[1] + half_h)
+
     def advance_to(self, frame: int) -> list[tuple]:
         """Run the empty frames strictly between the last processed frame and ``frame``.
 
@@ -373,8 +384,8 @@ class Tracker:
         """
         rows = []
         f = self.last_frame + 1
-        while f < frame and self.live:
-            rows.extend((f, *r) for r in self.step(f, np.zeros((0, 4))))
+        while f < frame and self.tracks:
+            rows.extend((f, *r) for r in self.step(f, []))
             f += 1
         self.last_frame = max(self.last_frame, frame - 1)
         return rows
@@ -387,16 +398,7 @@ class Tracker:
                 "next_id": self.next_id,
                 "births": self.births,
                 "last_frame": self.last_frame,
-                "ids": self.ids.tolist(),
-                "pos": self.pos.tolist(),
-                "vel": self.vel.tolist(),
-                "a": self.a.tolist(),
-                "b": self.b.tolist(),
-                "c": self.c.tolist(),
-                "age": self.age.tolist(),
-                "hits": self.hits.tolist(),
-                "streak": self.streak.tolist(),
-                "since": self.since.tolist(),
+                "tracks": [t.state() for t in self.tracks],
             }
         )
 
@@ -406,12 +408,7 @@ class Tracker:
         t = cls(*d["p"], next_id=d["next_id"])
         t.births = d["births"]
         t.last_frame = d["last_frame"]
-        t.ids = np.array(d["ids"], dtype=np.int64)
-        k = len(t.ids)
-        parts = [np.array(d[name], dtype=float).reshape(k, width) for name, width in
-                 (("pos", 4), ("vel", 3), ("a", 4), ("b", 3), ("c", 3))]
-        t.st = np.concatenate(parts, axis=1) if k else np.zeros((0, 17))
-        t.cnt = np.stack([np.array(d[n], dtype=np.int64) for n in ("age", "hits", "streak", "since")], axis=1) if k else np.zeros((0, 4), dtype=np.int64)
+        t.tracks = [Track.from_state(s) for s in d["tracks"]]
         return t
 
 
@@ -423,15 +420,14 @@ def smooth(frames: np.ndarray, boxes: np.ndarray) -> list[tuple]:
     """
     if len(frames) == 0:
         return []
-    z = to_centre(boxes)
-    t = Tracker()
-    t.start(z[:1])
-    out = [(int(frames[0]), True, *map(float, t.pos[0]), *map(float, t.vel[0]))]
+    rows = boxes.tolist() if isinstance(boxes, np.ndarray) else list(boxes)
+    t = Track(1, _centre(*rows[0]))
+    out = [(int(frames[0]), True, *t.x, *t.v)]
     by_frame = {int(f): i for i, f in enumerate(frames)}
     for f in range(int(frames[0]) + 1, int(frames[-1]) + 1):
         t.predict()
         i = by_frame.get(f)
         if i is not None:
-            t.correct(np.array([0]), z[i : i + 1])
-        out.append((f, i is not None, *map(float, t.pos[0]), *map(float, t.vel[0])))
+            t.correct(_centre(*rows[i]))
+        out.append((f, i is not None, *t.x, *t.v))
     return out
