@@ -8,10 +8,10 @@ DuckDB over the same Parquet tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from framelake.operators import registry as reg
 from framelake.sources import tables
+from framelake.sources.registry import publish_registry, read_current_registry
 
 ACTIVE_CAMERAS_SQL = """
 SELECT reg_id, camera_name, camera_path FROM camera_registry
@@ -125,9 +125,20 @@ def registry_command_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes
 
 
-def empty_registry(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "reg_id bigint, camera_name string, camera_path string, is_activated boolean")
+def admin_job(spark: SparkSession, registry_root: str, commands: DataFrame) -> tuple[int, DataFrame]:
+    """Apply logged admin commands to the current registry version and publish the result.
 
+    The version being read is never overwritten: the result becomes the next version, and the
+    per-command outcomes (what each command changed) are returned with its number.
+    """
+    current = read_current_registry(spark, registry_root)
+    final, outcomes = reg.command_outcomes(current, commands)
+    return publish_registry(spark, final, registry_root), outcomes
 
-def registry_projection(registry: DataFrame) -> DataFrame:
-    return registry.select(*[F.col(c) for c in reg.REGISTRY_COLUMNS])
+
+def flag_job(spark: SparkSession, registry_root: str, names: DataFrame, active: bool) -> tuple[int, DataFrame]:
+    """Activate or deactivate the first document of each name and publish the new version."""
+    current = read_current_registry(spark, registry_root)
+    updated = reg.set_flags(current, names, active)
+    version = publish_registry(spark, updated.drop("changed"), registry_root)
+    return version, updated.where("changed").select("reg_id", "camera_name")

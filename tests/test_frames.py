@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from support import check_sql, normalise, same_value
+from support import check_sql, same_value
 from framelake.functions import bmp
 from framelake.plans import frames
 

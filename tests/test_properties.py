@@ -7,7 +7,6 @@ from hypothesis import strategies as st
 
 from support import normalise
 from framelake.operators.tracker import _centre, _corners, _iou
-from framelake.plans import tracking
 
 coord = st.floats(-500, 500, allow_nan=False)
 size = st.floats(0.5, 300, allow_nan=False)

@@ -78,3 +78,21 @@ def test_publish_versions(spark, tmp_path):
     v1 = read_current_registry(spark, root)
     assert publish_registry(spark, v1.where("reg_id > 1"), root) == 2
     assert read_current_registry(spark, root).count() == base.count() - 1
+
+
+def test_admin_and_flag_jobs_publish_versions(spark, small_dir, tmp_path):
+    from framelake.sources.registry import publish_registry, read_current_registry
+
+    root = str(tmp_path / "reg")
+    base = spark.read.parquet(f"{small_dir}/camera_registry.parquet").select("reg_id", "camera_name", "camera_path", "is_activated")
+    publish_registry(spark, base, root)
+    cmds = spark.read.parquet(f"{small_dir}/registry_commands.parquet")
+    version, outcomes = registry.admin_job(spark, root, cmds)
+    assert version == 2 and outcomes.count() == cmds.count()
+    assert normalise(read_current_registry(spark, root).collect()) == normalise(registry.registry_admin(spark, small_dir).collect())
+    names = spark.createDataFrame([("atrium_main",)], "camera_name string")
+    version, changed = registry.flag_job(spark, root, names, False)
+    assert version == 3
+    now = {r.reg_id: r.is_activated for r in read_current_registry(spark, root).collect()}
+    first = min(r.reg_id for r in base.collect() if r.camera_name == "atrium_main")
+    assert now[first] is False

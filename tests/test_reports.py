@@ -2,7 +2,6 @@
 
 import os
 
-import numpy as np
 import pytest
 
 from support import normalise, same_value
