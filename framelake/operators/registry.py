@@ -197,5 +197,5 @@ def topic_rows(registry: DataFrame, prefixes: list[str]) -> DataFrame:
         registry.where(_named())
         .select("reg_id", "camera_name", F.explode(F.array(*[F.lit(p) for p in prefixes])).alias("prefix"))
         .select("reg_id", "prefix", t.alias("topic"))
-        .withColumn("valid", F.col("topic").rlike("^[A-Za-z0-9._-]{1,249}$"))
+        .withColumn("valid", F.col("topic").rlike(r"\A[A-Za-z0-9._-]{1,249}\z"))
     )

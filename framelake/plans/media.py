@@ -48,8 +48,8 @@ def ingest_frames(registry: DataFrame, clips: DataFrame) -> DataFrame:
     sources = camera_sources(registry)
     owners = clips.select("path", F.explode(_prefixes("path")).alias("camera_path")).join(sources, "camera_path")
     frames = media.segment_frames(clips).join(owners.select("path", "camera_name"), "path")
-    latest = media.latest_copy(frames, ["camera_name", "frame_no"])
-    numbered = number_rows(latest, ["camera_name"], ["frame_no"], _frame_block(), "_pos")
+    latest = media.latest_copy(frames, ["camera_name", "camera", "frame_no"])
+    numbered = number_rows(latest, ["camera_name"], ["frame_no", "camera"], _frame_block(), "_pos")
     return numbered.select(
         F.col("camera_name").alias("topic"),
         F.lit(0).cast("int").alias("partition"),
