@@ -106,6 +106,69 @@ def detections_per_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("camera", "frame_no", F.size("boxes").cast("int").alias("n"), "boxes")
 
 
+def nms_sql(candidates: str, keys: str, order: str, fields: dict[str, str], threshold: float) -> str:
+    """Greedy NMS as a recursive statement: one candidate per step, in visiting order, per group.
+
+    ``candidates`` is a statement with the key columns, ``x, y, w, h`` and the ``fields``;
+    ``order`` sorts a group's candidates into visiting order.
+    """
+    inter = (
+        "greatest(0, least(k.x + k.w, c.x + c.w) - greatest(k.x, c.x))"
+        " * greatest(0, least(k.y + k.h, c.y + c.h) - greatest(k.y, c.y))"
+    )
+    iou = f"(CASE WHEN k.w * k.h + c.w * c.h - {inter} > 0 THEN {inter} / (k.w * k.h + c.w * c.h - {inter}) ELSE 0 END)"
+    struct_type = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    struct_value = ", ".join(f"'{name}': c.{name}" for name in fields)
+    key_list = [k.strip() for k in keys.split(",")]
+    join_on = " AND ".join(f"c.{k} = n.{k}" for k in key_list)
+    n_keys = ", ".join(f"n.{k}" for k in key_list)
+    return f"""
+WITH RECURSIVE
+c AS (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS rn FROM ({candidates})),
+nms AS (
+  SELECT DISTINCT {keys}, 0 AS i, CAST([] AS STRUCT({struct_type})[]) AS kept FROM c
+  UNION ALL
+  SELECT {n_keys}, n.i + 1,
+         CASE WHEN coalesce(list_bool_or(list_transform(n.kept, lambda k: {iou} > {threshold})), false) THEN n.kept
+              ELSE list_append(n.kept, {{{struct_value}}}) END
+  FROM nms n JOIN c ON {join_on} AND c.rn = n.i + 1
+),
+last AS (SELECT {keys}, kept FROM nms QUALIFY i = max(i) OVER (PARTITION BY {keys})),
+flat AS (SELECT {keys}, unnest(kept) AS k FROM last)
+"""
+
+
+DECODE_DETECTIONS_SQL = nms_sql(
+    """
+    SELECT camera, frame_no, det_idx,
+           CAST(list_position(scores, list_max(scores)) - 1 AS INTEGER) AS class_id,
+           CAST(list_max(scores) AS DOUBLE) AS score,
+           CAST(trunc(CAST(trunc(CAST(cx * CAST(width AS FLOAT) AS FLOAT)) AS DOUBLE)
+                      - CAST(trunc(CAST(bw * CAST(width AS FLOAT) AS FLOAT)) AS DOUBLE) / 2) AS BIGINT) AS x,
+           CAST(trunc(CAST(trunc(CAST(cy * CAST(height AS FLOAT) AS FLOAT)) AS DOUBLE)
+                      - CAST(trunc(CAST(bh * CAST(height AS FLOAT) AS FLOAT)) AS DOUBLE) / 2) AS BIGINT) AS y,
+           CAST(trunc(CAST(bw * CAST(width AS FLOAT) AS FLOAT)) AS BIGINT) AS w,
+           CAST(trunc(CAST(bh * CAST(height AS FLOAT) AS FLOAT)) AS BIGINT) AS h
+    FROM (SELECT DISTINCT ON (camera, frame_no, det_idx) * FROM detector_outputs)
+    WHERE isfinite(cx) AND isfinite(cy) AND isfinite(bw) AND isfinite(bh) AND list_max(scores) > 0.5
+    """,
+    "camera, frame_no",
+    "score DESC, det_idx",
+    {"det_idx": "INTEGER", "class_id": "INTEGER", "score": "DOUBLE", "x": "BIGINT", "y": "BIGINT", "w": "BIGINT", "h": "BIGINT"},
+    0.4,
+) + """
+SELECT camera, frame_no, k.det_idx, k.class_id, k.score, CAST(k.x AS INTEGER) AS x, CAST(k.y AS INTEGER) AS y,
+       CAST(k.w AS INTEGER) AS w, CAST(k.h AS INTEGER) AS h
+FROM flat
+"""
+
+CLASS_COUNTS_PER_CAMERA_SQL = f"""
+SELECT camera, class_id, count(*) AS detections, count(DISTINCT frame_no) AS frames,
+       avg(score) AS mean_score, max(score) AS max_score
+FROM ({DECODE_DETECTIONS_SQL}) GROUP BY camera, class_id
+"""
+
+
 def decode_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return det.decode(tables.predictions(spark, data_dir))
 
