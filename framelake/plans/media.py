@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from framelake.functions import bmp
 from framelake.operators import registry as reg
 from framelake.operators.ordered import number_rows
-from framelake.plans.frames import RECORD, decodable_records, geometry_of
+from framelake.plans.frames import HEADER_CTE, RECORD, decodable_records, geometry_of
 from framelake.sources import media, tables
 
 FRAME_BLOCK = 1 << 20
@@ -114,6 +114,20 @@ def video_manifest(messages: DataFrame, fps: float = 30.0) -> DataFrame:
     )
 
 
+TOPICS_TO_VIDEOS_SQL = f"""
+WITH {HEADER_CTE},
+firsts AS (SELECT topic, arg_min(w, ("offset", partition)) AS fw, arg_min(ht, ("offset", partition)) AS fh,
+                  count(*) AS dec FROM g WHERE ok GROUP BY topic),
+everything AS (SELECT topic, count(*) AS n FROM g GROUP BY topic),
+written AS (SELECT g.topic, count(*) FILTER (WHERE g.w = f.fw AND g.ht = f.fh) AS frames_written
+            FROM g JOIN firsts f ON g.topic = f.topic WHERE g.ok GROUP BY g.topic)
+SELECT f.topic, 'output_videos/' || f.topic || '.mp4' AS path, CAST(f.fw AS INTEGER) AS width,
+       CAST(f.fh AS INTEGER) AS height, w.frames_written, f.dec - w.frames_written AS wrong_size,
+       e.n - f.dec AS skipped, w.frames_written / 30.0 AS seconds
+FROM firsts f JOIN written w ON f.topic = w.topic JOIN everything e ON f.topic = e.topic
+"""
+
+
 def topics_to_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return video_manifest(tables.messages(spark, data_dir))
 
@@ -142,5 +156,19 @@ def fixed_video_manifest(messages: DataFrame, registry: DataFrame, size: tuple[i
     )
 
 
+TOPICS_TO_FIXED_VIDEOS_SQL = f"""
+WITH {HEADER_CTE},
+cams AS (SELECT DISTINCT camera_name FROM camera_registry
+         WHERE is_activated AND camera_name IS NOT NULL AND camera_name <> '')
+SELECT c.camera_name, 'camera_' || c.camera_name AS topic, c.camera_name || '_output.avi' AS path,
+       count(g.topic) AS frames_total,
+       count(g.topic) FILTER (WHERE g.ok AND g.w = 640 AND g.ht = 480) AS frames_written,
+       count(g.topic) FILTER (WHERE g.ok AND NOT (g.w = 640 AND g.ht = 480)) AS wrong_size,
+       count(g.topic) FILTER (WHERE NOT g.ok) AS skipped
+FROM cams c LEFT JOIN g ON g.topic = 'camera_' || c.camera_name
+GROUP BY c.camera_name
+"""
+
+
 def topics_to_fixed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixed_video_manifest(tables.messages(spark, data_dir), tables.registry(spark, data_dir))
