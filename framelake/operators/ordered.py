@@ -37,7 +37,8 @@ def number_rows(
     keys = list(keys)
     b = with_block(df, block)
     local = b.withColumn("_loc", F.row_number().over(Window.partitionBy(*keys, BLOCK).orderBy(*order)))
-    sizes = b.groupBy(*keys, BLOCK).agg(F.count(F.lit(1)).alias("_n"))
+    # Aggregating the windowed rows reuses their (keys, block) partitioning: no second shuffle.
+    sizes = local.groupBy(*keys, BLOCK).agg(F.max("_loc").alias("_n"))
     before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(*keys, BLOCK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     return (
@@ -70,7 +71,7 @@ def previous_row(
         F.row_number().over(inner).alias("_rn"),
         *[F.lag(v).over(inner).alias(prefix + v) for v in values],
     )
-    last = b.groupBy(*keys, BLOCK).agg(F.max_by(F.struct(*values), "_ord").alias("_last"))
+    last = lagged.groupBy(*keys, BLOCK).agg(F.max_by(F.struct(*values), "_ord").alias("_last"))
     before = Window.partitionBy(*keys).orderBy(BLOCK)
     handover = last.select(*keys, BLOCK, F.lag("_last").over(before).alias("_handover"))
     joined = lagged.join(handover, keys + [BLOCK])
@@ -98,7 +99,7 @@ def running_max(
     upper = 0 if include_current else -1
     inner = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     local = b.withColumn("_lmax", F.max(value).over(inner))
-    peaks = b.groupBy(*keys, BLOCK).agg(F.max(value).alias("_bmax"))
+    peaks = local.groupBy(*keys, BLOCK).agg(F.max(value).alias("_bmax"))
     before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = peaks.select(*keys, BLOCK, F.max("_bmax").over(before).alias("_cmax"))
     return (
