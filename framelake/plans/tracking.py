@@ -294,3 +294,24 @@ def track_mot_files(spark: SparkSession, root: str, out_dir: str, phase: str = "
     write_per_key(lines, "sequence", ["line_no"], out_dir, lambda seq: f"{seq}.txt")
     lengths = mot.groupBy("sequence").agg(F.max("frame").alias("last"))
     return tracking_summary_of(chunks, lengths)
+
+
+def quality_of(tracks: DataFrame, max_age: int = 1) -> DataFrame:
+    """Per sequence: emitted tracks, how many are fragmented (seen in more than one session),
+    emitted rows, and the mean and longest number of frames a track was emitted in."""
+    sessions = sessions_of(tracks, max_age)
+    per_track = sessions.groupBy("sequence", "track_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("frames").alias("frames")
+    )
+    return per_track.groupBy("sequence").agg(
+        F.count(F.lit(1)).alias("tracks"),
+        F.count_if(F.col("sessions") > 1).alias("fragmented_tracks"),
+        F.sum("frames").alias("emitted_rows"),
+        F.avg("frames").alias("mean_frames_per_track"),
+        F.max("frames").alias("longest_track_frames"),
+    )
+
+
+def track_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracking quality per camera: track count, fragmentation and track lengths."""
+    return quality_of(track_mot_sequences(spark, data_dir))

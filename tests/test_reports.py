@@ -92,3 +92,14 @@ def test_mot_files_job(spark, small_dir, tmp_path):
     for seq, g in expected.groupby("sequence"):
         with open(os.path.join(out, f"{seq}.txt")) as fh:
             assert fh.read().splitlines() == list(g.sort_values("line_no").line)
+
+
+def test_track_quality(spark, small_dir, tracks):
+    got = {r.sequence: r for r in tracking.track_quality(spark, small_dir).collect()}
+    for seq, g in tracks.groupby("sequence"):
+        per = g.groupby("track_id").frame.apply(lambda f: (sorted(f), len(f)))
+        frag = sum(1 for fr, _ in per if any(b - a > 2 for a, b in zip(fr, fr[1:])))
+        lengths = [n for _, n in per]
+        r = got[seq]
+        assert (r.tracks, r.fragmented_tracks, r.emitted_rows, r.longest_track_frames) == (len(per), frag, len(g), max(lengths))
+        assert abs(r.mean_frames_per_track - sum(lengths) / len(lengths)) < 1e-9
