@@ -215,6 +215,7 @@ def run_tracker(
     # The tracker output is read twice (tracks and per-chunk births); it is computed once and
     # its lineage cut, so the tracker never runs twice for one result.
     shared = materialize(raw)
+    boxes.unpersist()
     summary = shared.where(F.col("births").isNotNull())
     before = Window.partitionBy(seq).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = summary.select(
