@@ -43,11 +43,12 @@ def ingest_frames(registry: DataFrame, clips: DataFrame) -> DataFrame:
 
     A camera's segments are the files whose path starts with its camera path; the match is an
     equi-join of the camera path against every prefix of the (short) file path, so no camera is
-    compared with every file.
+    compared with every file; only owned segments are split.
     """
     sources = camera_sources(registry)
     owners = clips.select("path", F.explode(_prefixes("path")).alias("camera_path")).join(sources, "camera_path")
-    frames = media.segment_frames(clips).join(owners.select("path", "camera_name"), "path")
+    owned = clips.join(owners.select("path").distinct(), "path", "left_semi")
+    frames = media.segment_frames(owned).join(owners.select("path", "camera_name"), "path")
     latest = media.latest_copy(frames, ["camera_name", "camera", "frame_no"])
     numbered = number_rows(latest, ["camera_name"], ["frame_no", "camera"], _frame_block(), "_pos")
     return numbered.select(
