@@ -115,6 +115,57 @@ def activate_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.set_flags(registry, names, True).select("reg_id", "camera_name", "is_activated", "changed")
 
 
+# Commands applied one at a time in (issued_at, cmd_id) order, stated with windows: the document a
+# command touches is the lowest original document of its name, else the first insert of the name
+# if that insert came earlier; its flag before the command is the previous command's request.
+_ADMIN_CTE = """
+WITH ins AS (
+  SELECT c.*, (SELECT coalesce(max(reg_id), 0) FROM camera_registry)
+              + row_number() OVER (ORDER BY issued_at, cmd_id) AS new_id
+  FROM registry_commands c WHERE action = 'insert'),
+first_doc AS (
+  SELECT r.camera_name, r.reg_id, r.is_activated AS flag FROM camera_registry r
+  JOIN (SELECT camera_name, min(reg_id) AS rid FROM camera_registry WHERE camera_name IS NOT NULL
+        GROUP BY camera_name) m ON r.reg_id = m.rid),
+first_ins AS (
+  SELECT camera_name, new_id, issued_at, cmd_id FROM ins WHERE camera_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY camera_name ORDER BY issued_at, cmd_id) = 1),
+flags AS (
+  SELECT c.cmd_id, c.issued_at, c.action, c.camera_name, c.action = 'activate' AS wanted,
+         coalesce(o.reg_id, CASE WHEN f.issued_at < c.issued_at
+                                   OR (f.issued_at = c.issued_at AND f.cmd_id < c.cmd_id) THEN f.new_id END) AS target,
+         CASE WHEN o.reg_id IS NOT NULL THEN o.flag ELSE true END AS initial
+  FROM registry_commands c
+  LEFT JOIN first_doc o ON o.camera_name = c.camera_name
+  LEFT JOIN first_ins f ON f.camera_name = c.camera_name
+  WHERE c.action IN ('activate', 'deactivate')),
+hits AS (
+  SELECT *, lag(wanted) OVER (PARTITION BY target ORDER BY issued_at, cmd_id) AS prev
+  FROM flags WHERE target IS NOT NULL)
+"""
+
+REGISTRY_ADMIN_SQL = _ADMIN_CTE + """,
+docs AS (SELECT reg_id, camera_name, camera_path, is_activated FROM camera_registry
+         UNION ALL SELECT new_id, camera_name, camera_path, true FROM ins),
+last AS (SELECT target, wanted FROM hits
+         QUALIFY row_number() OVER (PARTITION BY target ORDER BY issued_at DESC, cmd_id DESC) = 1)
+SELECT d.reg_id, d.camera_name, d.camera_path,
+       CASE WHEN l.target IS NOT NULL THEN l.wanted ELSE d.is_activated END AS is_activated
+FROM docs d LEFT JOIN last l ON l.target = d.reg_id
+"""
+
+REGISTRY_COMMAND_OUTCOMES_SQL = _ADMIN_CTE + """
+SELECT cmd_id, action, camera_name,
+       CASE WHEN coalesce(prev, initial) IS NOT DISTINCT FROM wanted THEN 'unchanged' ELSE 'changed' END AS outcome,
+       target AS target_reg_id
+FROM hits
+UNION ALL SELECT cmd_id, action, camera_name, 'not_found', CAST(NULL AS BIGINT) FROM flags WHERE target IS NULL
+UNION ALL SELECT cmd_id, action, camera_name, 'inserted', new_id FROM ins
+UNION ALL SELECT cmd_id, action, camera_name, 'ignored', CAST(NULL AS BIGINT) FROM registry_commands
+          WHERE action IS NULL OR action NOT IN ('insert', 'activate', 'deactivate')
+"""
+
+
 def registry_admin(spark: SparkSession, data_dir: str) -> DataFrame:
     final, _ = reg.command_outcomes(tables.registry(spark, data_dir), tables.commands(spark, data_dir))
     return final

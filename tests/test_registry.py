@@ -17,6 +17,8 @@ from framelake.plans import registry
         (registry.add_cameras, registry.ADD_CAMERAS_SQL),
         (registry.deactivate_cameras, registry.DEACTIVATE_CAMERAS_SQL),
         (registry.activate_cameras, registry.ACTIVATE_CAMERAS_SQL),
+        (registry.registry_admin, registry.REGISTRY_ADMIN_SQL),
+        (registry.registry_command_outcomes, registry.REGISTRY_COMMAND_OUTCOMES_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
