@@ -37,7 +37,7 @@ def test_odd_texts(spark):
         None, "", "...", "CC BY-NC", "cc by cc by nc by nc", "under the MIT License under the mit license",
         "under the mİt license", "worK under the mit licenſe", "Apache License,\n\nVersion 2.0", "xunder the mit license",
         "x " * 30000 + "cc-by-nc 4.0", "ünder the mit license under", "cc by nc " * 500, "This uses the GNU General Public License, version 3.",
-        "Permission is hereby granted, free of charge, to anyone obtaining a copy of this program", "permission is granted free of charge",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of that program", "permission is granted free of charge",
     ]
     docs = spark.createDataFrame([(i, t, [t or ""]) for i, t in enumerate(texts)], "doc_id long, text string, words array<string>")
     got = check(docs)
