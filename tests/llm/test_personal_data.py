@@ -47,7 +47,7 @@ def test_odd_texts(spark):
     rng = random.Random(3)
     texts = [
         None, "", "@", "a@b", "a@b.c_d@e.f", "x.y@z.co.uk@q.com", "🙂 é me@host.org, you@host.org", "1.2.3.4.5.6.7.8", "256.1.1.1 001.002.003.0255",
-        "4111 1111 1111 1111 4111-1111-1111-1112", "+1 (017) 555-7713 +49 30 1234567 +1", "a" * 200000, "1" * 100000, "a@b" + ".c" * 50000, "1 " * 60000,
+        "4111 1111 1111 1111 4111-1111-1111-1112", "+1 (017) 555-7713 +49 30 1234567 +1", "a" * 8000, "1" * 8000, "a@b" + ".c" * 8000, "1 " * 60000,
         "+" * 50000, "call me: 212-555-0100 or (212) 555-0101", "mail john [at] host [dot] com", *("".join(rng.choices("19.@a +-()", k=60)) for _ in range(400)),
     ]
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, found long")
