@@ -5,9 +5,11 @@ smallest hash among its 32-byte pieces as its anchor; equal strings pick the sam
 that follow each other mostly share their anchor, so one row stands for a stretch of them:
 
 1. Stretches with equal anchor and equal bytes hold equal strings. All but the first are repeats.
-2. Where different stretches share an anchor, their strings are compared one by one.
+2. Where different stretches share an anchor, they are cut into short stretches, whose anchor is what
+   their strings have in common.
+3. Where those differ again, their strings are compared one by one.
 
-Both steps are the same: among rows with equal keys, all but the earliest are repeats. Keys are pairs
+All steps are the same: among rows with equal keys, all but the earliest are repeats. Keys are pairs
 of 64-bit hashes.
 """
 
@@ -28,8 +30,10 @@ LENGTH, PIECE = 100, 32
 SLICE = 1 << 19
 ROW = "anchor bigint, key bigint, doc bigint, place bigint, done boolean"
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-#: A place packs 15 bits of the text's hash, 32 bits of the first start and 16 bits of further starts.
-START, TEXT = 16, 48
+#: A place packs 15 bits of the text's hash, 32 bits of the first start, 8 bits of the distance from there to
+#: the anchor, and 8 bits of further starts.
+ANCHOR, START, TEXT = 8, 16, 48
+SHORT = 8
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -62,7 +66,7 @@ def _slices(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor, key, first start and number of further starts for every stretch of a slice."""
+    """Anchor, key, first start, and distance to the anchor with further starts, for every stretch of a slice."""
     hasher = Hasher(data, BASES[0])
     pieces = hasher(slice(0, len(data) - PIECE + 1), slice(PIECE, len(data) + 1))
     # The position in the low bits makes the leftmost of equal pieces the smallest.
@@ -75,13 +79,13 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
     at = (low & np.uint64((1 << 20) - 1)).astype(np.int64)
     first = np.nonzero(np.diff(at, prepend=-1))[0]
     last = np.append(first[1:], len(at)) - 1
-    key = hasher(first, last + LENGTH) + ((at[first] - first) * 128 + last - first).astype(np.uint64)
-    return pieces[at[first]], key, first, last - first
+    shape = (at[first] - first) << ANCHOR | last - first
+    return pieces[at[first]], hasher(first, last + LENGTH) + shape.astype(np.uint64), first, shape
 
 
-def _place(text: bytes, start: np.ndarray, more: np.ndarray | int) -> np.ndarray:
+def _place(text: bytes, start: np.ndarray, shape: np.ndarray | int) -> np.ndarray:
     mark = int.from_bytes(hashlib.blake2b(text, digest_size=2).digest(), "big") >> 1
-    return (np.int64(mark) << TEXT) | (start.astype(np.int64) << START) | more
+    return (np.int64(mark) << TEXT) | (start.astype(np.int64) << START) | shape
 
 
 def _rows(anchor: np.ndarray, key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
@@ -90,7 +94,8 @@ def _rows(anchor: np.ndarray, key: np.ndarray, doc: np.ndarray, place: np.ndarra
     anchor, key, doc, place = anchor[order], key[order], doc[order], place[order]
     done = np.zeros(len(key), bool)
     done[1:] = (anchor[1:] == anchor[:-1]) & (key[1:] == key[:-1])
-    anchor = np.where(done, _mixed(place.view(np.uint64) + doc.view(np.uint64)), anchor)
+    anchor = np.where(done, _mixed(doc.view(np.uint64)) >> np.uint64(48), anchor)
+    key = np.where(done, np.uint64(0), key)
     return pa.RecordBatch.from_arrays(
         [pa.array(anchor.view(np.int64)), pa.array(key.view(np.int64)), pa.array(doc), pa.array(place), pa.array(done)],
         ["anchor", "key", "doc", "place", "done"],
@@ -116,28 +121,38 @@ def _all_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
                 text = text.as_py()
                 for at, data in _slices(text):
-                    anchor, key, first, more = stretches(data)
-                    yield anchor, key, np.full(len(key), doc, np.int64), _place(text, first + at, more)
+                    anchor, key, first, shape = stretches(data)
+                    yield anchor, key, np.full(len(key), doc, np.int64), _place(text, first + at, shape)
 
     yield from _gathered(parts())
 
 
-def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every string in the stretches listed per document."""
+def _cut(size: int):
+    """Cut the stretches listed per document into shorter ones of up to ``size`` strings."""
 
-    def parts() -> Iterator[tuple[np.ndarray, ...]]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for doc, text, places in zip(batch["doc"].to_pylist(), batch["text"], batch["places"]):
-                text, places = text.as_py(), np.array(places.as_py(), np.int64)
-                first, more = places >> START & 0xFFFFFFFF, places & 0xFFFF
-                start = np.repeat(first - np.cumsum(more + 1) + more + 1, more + 1) + np.arange((more + 1).sum())
+                text, places = text.as_py(), np.sort(np.array(places.as_py(), np.int64))
+                count = (places & 0xFF) + 1
+                step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                start = np.repeat(places >> START & 0xFFFFFFFF, count) + step
+                before = np.repeat(places >> ANCHOR & 0xFF, count) - step  # from the string's start to its anchor
+                new = (step == 0) | (np.diff(before // size, prepend=-1) != 0)
+                first = np.nonzero(new)[0]
+                more = np.diff(np.append(first, len(start))) - 1
+                start, before = start[first], before[first]
                 for at, data in _slices(text):
-                    own = start[(start >= at) & (start < at + SLICE)] - at
-                    if len(own):
-                        both = [Hasher(data, base)(own, own + LENGTH) for base in BASES]
-                        yield *both, np.full(len(own), doc, np.int64), _place(text, own + at, 0)
+                    own = (start >= at) & (start < at + SLICE)
+                    if own.any():
+                        low, gap, rest = start[own] - at, before[own], more[own]
+                        shape = gap << ANCHOR | rest
+                        common = low + gap - gap // size * size
+                        anchor = Hasher(data, BASES[0])(common, common + LENGTH - size + 1)
+                        key = Hasher(data, BASES[1])(low, low + rest + LENGTH) + shape.astype(np.uint64) * np.uint64(size > 1)
+                        yield anchor, key, np.full(len(low), doc, np.int64), _place(text, low + at, shape)
 
-    yield from _gathered(parts())
+    return lambda batches: _gathered(parts(batches))
 
 
 def _later_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +204,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = places >> START & 0xFFFFFFFF
             change = np.zeros(len(text) + 1, np.int32)
             np.add.at(change, first, 1)
-            np.add.at(change, first + (places & 0xFFFF) + LENGTH, -1)
+            np.add.at(change, first + (places & 0xFF) + LENGTH, -1)
             gone = np.cumsum(change)[:-1] > 0
             kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
             rows.append((len(text), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest(), kept))
@@ -209,10 +224,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
     texts = docs.select(F.col("doc_id").cast("bigint"), doc.alias("doc"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     found = materialize(_compared(texts.select("doc", "text").mapInArrow(_all_stretches, ROW)))
-    open_ones = found.where("not repeat").groupBy("doc").agg(F.collect_list("place").alias("places"))
-    single = texts.select("doc", "text").join(open_ones, "doc").mapInArrow(_single_strings, ROW)
-    repeats = found.where("repeat").unionByName(_compared(single).where("repeat"))
-    places = repeats.groupBy("doc").agg(F.collect_list("place").alias("places"))
+    repeats = [found.where("repeat")]
+    for size in (SHORT, 1):
+        # The shuffle of the texts is the same in each of these joins, so it runs once.
+        unclear = found.where("not repeat").groupBy("doc").agg(F.collect_list("place").alias("places"))
+        found = _compared(texts.join(unclear, "doc").select("doc_id", "doc", "text", "places").mapInArrow(_cut(size), ROW))
+        repeats.append(found.where("repeat"))
+    places = repeats[0].unionByName(repeats[1]).unionByName(repeats[2])
+    places = places.groupBy("doc").agg(F.collect_list("place").alias("places"))
     joined = texts.join(places, "doc", "left").select("doc_id", "text", "places")
     return joined.mapInArrow(_kept, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
 
