@@ -19,7 +19,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HEADER_BYTES = 54
-MAX_SIDE = 1 << 28
 
 
 def _c(x) -> Column:
@@ -55,8 +54,9 @@ def stride(width: Column) -> Column:
 def decodable(data) -> Column:
     """True when the payload is a complete uncompressed 24-bit BMP with positive sides."""
     h = header(data)
-    sides_ok = (h["width"] >= 1) & (h["width"] < MAX_SIDE) & (h["height"] >= 1) & (h["height"] < MAX_SIDE)
-    fits = h["length"] >= h["pixel_offset"] + h["height"] * stride(h["width"])
+    sides_ok = (h["width"] >= 1) & (h["height"] >= 1)
+    # Divided rather than multiplied: the sides of a damaged header can be huge.
+    fits = h["height"] <= F.floor((h["length"] - h["pixel_offset"]) / F.greatest(stride(h["width"]), F.lit(1)))
     ok = (
         _c(data).isNotNull()
         & (h["length"] >= 34)
@@ -101,7 +101,7 @@ def check(buf: bytes | None) -> tuple[int, int, int] | None:
     width, height = struct.unpack_from("<II", buf, 18)
     bits, = struct.unpack_from("<H", buf, 28)
     compression, = struct.unpack_from("<I", buf, 30)
-    if bits != 24 or compression != 0 or not (1 <= width < MAX_SIDE) or not (1 <= height < MAX_SIDE):
+    if bits != 24 or compression != 0 or not width or not height:
         return None
     row = (3 * width + 3) // 4 * 4
     if len(buf) < offset + height * row:

@@ -29,12 +29,10 @@ def xywh_to_xyxy(x, y, w, h) -> dict[str, Column]:
     return {"x1": x, "y1": y, "x2": x + w, "y2": y + h}
 
 
-def xyxy_to_centre(x1, y1, x2, y2) -> dict[str, Column]:
-    """Centre, area and aspect; the aspect is null for a zero height."""
-    x1, y1, x2, y2 = map(_c, (x1, y1, x2, y2))
-    w = x2 - x1
-    h = y2 - y1
-    return {"cx": x1 + w / 2, "cy": y1 + h / 2, "s": w * h, "r": F.try_divide(w, F.nullif(h, F.lit(0.0)))}
+def xywh_to_centre(x, y, w, h) -> dict[str, Column]:
+    """Centre, area and aspect straight from the sides, which stay finite beside an infinite corner."""
+    x, y, w, h = map(_c, (x, y, w, h))
+    return {"cx": x + w / 2, "cy": y + h / 2, "s": w * h, "r": F.try_divide(w, F.nullif(h, F.lit(0.0)))}
 
 
 def centre_to_wh(s, r) -> dict[str, Column]:

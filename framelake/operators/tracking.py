@@ -115,6 +115,9 @@ def _track_sorted_partitions(seq: str, frame: str, max_age: int, min_hits: int,
             if t is not None:
                 key = state["key"]
                 frames = t.last_frame - state["first"] + 1
+                if report_all:  # the frames in which the last tracks run out
+                    for gf, *r in t.advance_to(t.last_frame + max_age + 2):
+                        add(key, gf, r)
                 empty = (None,) * 10
                 out.append((key[0], key[1], None, *empty, t.births, state["seconds"], frames))
 
@@ -238,6 +241,9 @@ def run_tracker(
         "y2",
         *extra,
     )
+    if report_all:
+        ends = chunks.groupBy(seq).agg(F.max(F.col("chunk") + F.col("frames") - 1).alias("_end"))
+        rows = rows.join(ends, seq).where(F.col(frame) <= F.col("_end")).drop("_end")
     return rows, chunks
 
 

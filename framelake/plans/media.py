@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake.functions import bmp
 from framelake.operators import registry as reg
+from framelake.operators import video
 from framelake.operators.ordered import number_rows
 from framelake.plans.frames import HEADER_CTE, RECORD, decodable_records, geometry_of
+from framelake.session import materialize, scratch_location
 from framelake.sources import media, tables
 
 FRAME_BLOCK = 1 << 20
@@ -60,8 +64,19 @@ def ingest_frames(registry: DataFrame, clips: DataFrame) -> DataFrame:
     )
 
 
+def _published(records: DataFrame, location: str) -> DataFrame:
+    """Write records per topic in offset order and read back what was written."""
+    video.publish(records, "parquet", location)
+    return records.sparkSession.read.schema(records.schema).parquet(location).select(records.columns)
+
+
 def ingest_videos_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_frames(tables.registry(spark, data_dir), tables.clips(spark, data_dir))
+    """Publish every ingestable camera's frames and a report of its segments; returns the published records."""
+    clips = tables.clips(spark, data_dir)
+    root = scratch_location(spark, f"ingest-{uuid.uuid4().hex}")
+    published = _published(ingest_frames(tables.registry(spark, data_dir), clips), f"{root}/topics")
+    media.segment_report(clips).write.parquet(f"{root}/segments")
+    return published
 
 
 def topic_records(frames: DataFrame, prefixes: list[str]) -> DataFrame:
@@ -86,7 +101,8 @@ def topic_records(frames: DataFrame, prefixes: list[str]) -> DataFrame:
 
 def publish_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = media.video_to_frames(tables.clips(spark, data_dir))
-    return topic_records(frames, ["", "camera_"]).drop("key")
+    records = topic_records(frames, ["", "camera_"]).drop("key")
+    return _published(records, scratch_location(spark, f"topics-{uuid.uuid4().hex}"))
 
 
 def video_manifest(messages: DataFrame, fps: float = 30.0) -> DataFrame:
@@ -130,7 +146,9 @@ FROM firsts f JOIN written w ON f.topic = w.topic JOIN everything e ON f.topic =
 
 
 def topics_to_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return video_manifest(tables.messages(spark, data_dir))
+    """Write one video per topic; the manifest lists what each file holds."""
+    folder = scratch_location(spark, f"videos-{uuid.uuid4().hex}")
+    return materialize(video.write_videos(tables.messages(spark, data_dir), folder, "output_videos/{topic}.mp4"))
 
 
 def fixed_video_manifest(messages: DataFrame, registry: DataFrame, size: tuple[int, int] = (640, 480)) -> DataFrame:
@@ -172,4 +190,16 @@ GROUP BY c.camera_name
 
 
 def topics_to_fixed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fixed_video_manifest(tables.messages(spark, data_dir), tables.registry(spark, data_dir))
+    """Write one video of the declared size per active camera; cameras without records get a row of zeros."""
+    messages, size = tables.messages(spark, data_dir), (640, 480)
+    cameras = reg.active_cameras(tables.registry(spark, data_dir)).select("camera_name").distinct()
+    topics = cameras.select(F.concat(F.lit("camera_"), "camera_name").alias("topic"), "camera_name")
+    own = messages.join(topics, "topic").drop("topic").withColumnRenamed("camera_name", "topic")
+    folder = scratch_location(spark, f"videos-{uuid.uuid4().hex}")
+    written = materialize(video.write_videos(own, folder, "{topic}_output.avi", size=size))
+    count = lambda column, name: F.coalesce(column, F.lit(0).cast("bigint")).alias(name)
+    return topics.join(written.withColumnRenamed("topic", "camera_name"), "camera_name", "left").select(
+        "camera_name", "topic", F.concat("camera_name", F.lit("_output.avi")).alias("path"),
+        count(F.col("frames_written") + F.col("wrong_size") + F.col("skipped"), "frames_total"),
+        *[count(F.col(c), c) for c in ("frames_written", "wrong_size", "skipped")],
+    )

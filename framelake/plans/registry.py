@@ -7,9 +7,12 @@ DuckDB over the same Parquet tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from framelake.operators import registry as reg
+from framelake.session import scratch_location
 from framelake.sources import tables
 from framelake.sources.registry import publish_registry, read_current_registry
 
@@ -103,16 +106,20 @@ DEACTIVATE_CAMERAS_SQL = _set_flags_sql("deactivate", "false")
 ACTIVATE_CAMERAS_SQL = _set_flags_sql("activate", "true")
 
 
+def _change_flags(spark: SparkSession, data_dir: str, action: str, active: bool) -> DataFrame:
+    """Set the flag of the requested cameras, publish the registry as a new version, and report each document."""
+    names = reg.requested_names(tables.commands(spark, data_dir), action)
+    updated = reg.set_flags(tables.registry(spark, data_dir), names, active)
+    publish_registry(spark, updated.drop("changed"), scratch_location(spark, f"registry-{uuid.uuid4().hex}"))
+    return updated.select("reg_id", "camera_name", "is_activated", "changed")
+
+
 def deactivate_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry = tables.registry(spark, data_dir)
-    names = reg.requested_names(tables.commands(spark, data_dir), "deactivate")
-    return reg.set_flags(registry, names, False).select("reg_id", "camera_name", "is_activated", "changed")
+    return _change_flags(spark, data_dir, "deactivate", False)
 
 
 def activate_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry = tables.registry(spark, data_dir)
-    names = reg.requested_names(tables.commands(spark, data_dir), "activate")
-    return reg.set_flags(registry, names, True).select("reg_id", "camera_name", "is_activated", "changed")
+    return _change_flags(spark, data_dir, "activate", True)
 
 
 # Commands applied one at a time in (issued_at, cmd_id) order, stated with windows: the document a
@@ -167,8 +174,12 @@ UNION ALL SELECT cmd_id, action, camera_name, 'ignored', CAST(NULL AS BIGINT) FR
 
 
 def registry_admin(spark: SparkSession, data_dir: str) -> DataFrame:
-    final, _ = reg.command_outcomes(tables.registry(spark, data_dir), tables.commands(spark, data_dir))
-    return final
+    """Publish the registry after all commands as a new version, record the outcomes, and return that version."""
+    root = scratch_location(spark, f"registry-{uuid.uuid4().hex}")
+    publish_registry(spark, tables.registry(spark, data_dir), root)
+    version, outcomes = admin_job(spark, root, tables.commands(spark, data_dir))
+    outcomes.write.parquet(f"{root}/outcomes/v={version}")
+    return read_current_registry(spark, root)
 
 
 def registry_command_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ plain DataFrame steps over the tracker's rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from framelake.operators import registry as reg
 from framelake.operators.ordered import number_rows, previous_row, running_max
 from framelake.operators.spine import frame_spine
 from framelake.operators.tracking import detection_boxes, run_tracker, smooth_trajectories, track_boxes
+from framelake.session import scratch_location
 from framelake.sources import tables
+from framelake.sources.mot import read_mot, write_per_key
 
 FRAME_BLOCK = 1 << 16
 
@@ -83,7 +87,11 @@ def mot_lines(tracks: DataFrame) -> DataFrame:
 
 
 def write_mot_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mot_lines(track_mot_sequences(spark, data_dir))
+    """Write one result file per sequence and return their lines."""
+    lines = mot_lines(track_mot_sequences(spark, data_dir))
+    root = scratch_location(spark, f"mot-results-{uuid.uuid4().hex}")
+    write_per_key(lines, "sequence", ["line_no"], root, lambda sequence: f"output/{sequence}.txt")
+    return lines
 
 
 def overlay_spec(tracks: DataFrame) -> DataFrame:
@@ -248,15 +256,9 @@ def confirmed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track ids handed out per sequence: per chunk of activity, its first id and births."""
-    _, chunks = run_tracker(detection_boxes(tables.mot(spark, data_dir)))
-    return chunks.select(
-        "sequence",
-        F.col("chunk").alias("first_frame"),
-        "births",
-        "first_id",
-        (F.col("first_id") + F.col("births") - 1).alias("last_id"),
-    )
+    """Every track ever started, emitted or not: its id in birth order and the frame of its birth."""
+    births = track_counters(spark, data_dir).groupBy("sequence", "track_id").agg(F.min("frame").alias("first_frame"))
+    return births.select("sequence", "first_frame", "track_id")
 
 
 def tracking_summary_of(chunks: DataFrame, lengths: DataFrame) -> DataFrame:
@@ -282,18 +284,19 @@ def tracking_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking_summary_of(chunks, lengths)
 
 
-def track_mot_files(spark: SparkSession, root: str, out_dir: str, phase: str = "train", **params) -> DataFrame:
+def track_mot_files(
+    spark: SparkSession, root: str, out_dir: str, phase: str = "train", **params
+) -> tuple[DataFrame, DataFrame]:
     """The batch tracking job: read ``<root>/<phase>/*/det/det.txt``, track every sequence,
-    write ``<out_dir>/<sequence>.txt`` (overwriting), and return frames processed and tracker seconds.
+    write ``<out_dir>/<sequence>.txt`` (overwriting), and return the tracks, and the frames processed
+    with the tracker's seconds.
     """
-    from framelake.sources.mot import read_mot, write_per_key
-
     mot = read_mot(spark, root, phase)
     rows, chunks = run_tracker(detection_boxes(mot), **params)
     lines = mot_lines(rows)
     write_per_key(lines, "sequence", ["line_no"], out_dir, lambda seq: f"{seq}.txt")
     lengths = mot.groupBy("sequence").agg(F.max("frame").alias("last"))
-    return tracking_summary_of(chunks, lengths)
+    return rows, tracking_summary_of(chunks, lengths)
 
 
 def quality_of(tracks: DataFrame, max_age: int = 1) -> DataFrame:

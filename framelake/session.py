@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -60,10 +62,13 @@ def materialize(df: DataFrame) -> DataFrame:
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A folder under the session's checkpoint directory for job-owned intermediate tables.
 
-    Raises when no checkpoint directory is configured: intermediate tables must live on
-    storage every executor can reach, never on a machine-local temporary folder.
+    Intermediate tables must live on storage every executor can reach. A session that runs in one
+    process gets a temporary folder if none is configured; on a cluster that is an error.
     """
     base = checkpoint_dir(spark)
+    if not base and re.match(r"local($|\[)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="framelake-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir (shared storage) for jobs that write intermediate tables")
     return os.path.join(base.rstrip("/"), name)

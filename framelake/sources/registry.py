@@ -63,6 +63,7 @@ def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(CSV_SCHEMA)
         .option("header", True)
         .option("multiLine", True)
+        .option("escape", '"')
         .option("enforceSchema", False)
         .csv(path)
         .withColumn("_line", F.monotonically_increasing_id())

@@ -84,7 +84,7 @@ def test_mot_files_job(spark, small_dir, tmp_path):
     lines = detection_lines(mot).withColumn("n", __import__("pyspark.sql.functions", fromlist=["x"]).monotonically_increasing_id())
     write_per_key(lines, "sequence", ["n"], root, lambda s: f"train/{s}/det/det.txt")
     out = str(tmp_path / "output")
-    summary = tracking.track_mot_files(spark, root, out).first()
+    summary = tracking.track_mot_files(spark, root, out)[1].first()
     assert summary.sequences == mot.select("sequence").distinct().count()
     written = sorted(f for f in os.listdir(out) if not f.startswith("."))
     expected = tracking.write_mot_results(spark, small_dir).toPandas()
