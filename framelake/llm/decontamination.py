@@ -24,15 +24,28 @@ def words_of(text: str = "text") -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
+def once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once per row, even where ``use`` needs it for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def shingles_of(words: Column, shingle: int = SHINGLE) -> Column:
     """Hashes of all runs of ``shingle`` words, in order; none for shorter texts."""
-    last = F.size(words) - shingle
-    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(words, i + 1, shingle)))
-    return F.when(last >= 0, runs).otherwise(F.array().cast("array<bigint>"))
+
+    def runs(w: Column) -> Column:
+        last = F.size(w) - shingle
+        hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(w, i + 1, shingle)))
+        return F.when(last >= 0, hashes).otherwise(F.array().cast("array<bigint>"))
+
+    return once(words, runs)
 
 
 def simhash(hashes: Column) -> Column:
     """The 64 majority bits of an array of hashes."""
+    return once(hashes, _majority)
+
+
+def _majority(hashes: Column) -> Column:
     ones = lambda b: F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, b).cast("int"))
     bit = lambda b: F.when(2 * ones(b) > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("bigint"), b)).otherwise(F.lit(0).cast("bigint"))
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("bigint"), lambda all_bits, b: all_bits.bitwiseOR(bit(b)))
