@@ -13,9 +13,11 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,36 +51,44 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.size = self.tokenizer.get_vocab_size()
         self.after_space = np.array([self.tokenizer.id_to_token(i).startswith("\u0120") for i in range(self.size)])
-        self.pieces: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes | None] = {}  # None: not to be encoded by itself
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces together, each after a space, and cut the ids where a token holds that space."""
-        for at in range(0, len(pieces), 1000):
-            some = pieces[at : at + 1000]
+        for at in range(0, len(pieces), 100):
+            some = pieces[at : at + 100]
             (encoded,) = self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)
             ids = np.array(encoded.ids, "<u4")
             starts = (4 * np.nonzero(self.after_space[ids])[0]).tolist()
             stored = ids.tobytes()
             self.pieces.update(zip(some, (stored[a:b] for a, b in zip(starts, [*starts[1:], len(stored)]))))
 
-    def ids(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [(text or "").split(" ") for text in texts]
+    def ids(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; null texts are empty."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        cut = pc.split_pattern(texts, " ")
+        words = pc.list_flatten(cut).dictionary_encode()
+        different = words.dictionary.to_pylist()
         if len(self.pieces) > self.MOST_PIECES:
             self.pieces.clear()
-        new = set().union(*(c[1:] for c in cut)) - self.pieces.keys()
+        new = [p for p in different if p not in self.pieces]
         odd = {p for p in new if not p or p[0].isspace() or p[-1].isspace() or "<|" in p}
-        self._learn(list(new - odd))
-        out = []
-        for text, (first, *rest) in zip(texts, cut):
-            if first[-1:].isspace() or (rest and not first) or "<|" in first or (odd and not odd.isdisjoint(rest)):
-                out.append(self._whole(text))
+        self.pieces.update(dict.fromkeys(odd))
+        self._learn([p for p in new if p not in odd])
+        encoded = pa.array([self.pieces[p] for p in different], pa.large_binary()).take(words.indices)
+        _, offsets, stored = encoded.buffers()
+        ends = np.frombuffer(offsets, np.int64, len(encoded) + 1)
+        unclear = np.concatenate([[0], np.cumsum(encoded.is_null().to_numpy(zero_copy_only=False))])
+        bounds = cut.offsets.to_numpy() - cut.offsets[0].as_py()
+        for text, first, last in zip(texts, bounds[:-1].tolist(), bounds[1:].tolist()):
+            if unclear[first] < unclear[last]:
+                yield self._whole(text.as_py())
             else:
-                out.append((self._whole(first) if first else b"") + b"".join(map(self.pieces.__getitem__, rest)))
-        return out
+                start = different[words.indices[first].as_py()]
+                yield self._whole(start) + stored[ends[first + 1] : ends[last]].to_pybytes()
 
 
 def compress(ids: np.ndarray, base: int, rounds: int = ROUNDS, least: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray]:
@@ -149,9 +159,18 @@ class Block:
         return expanded[skip : skip + stop - start].astype("<u4")
 
 
-def _parts(encoder: Encoder, texts: pa.Array, at_once: int = 200) -> Iterator[bytes]:
-    for at in range(0, len(texts), at_once):
-        yield from encoder.ids(texts[at : at + at_once].to_pylist())
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that later tasks know the pieces of earlier ones."""
+    return Encoder(definition)
+
+
+def _parts(encoder: Encoder, texts: pa.Array, at_once: int = 1 << 23) -> Iterator[bytes]:
+    """The ids of all texts, encoded in groups of about ``at_once`` bytes."""
+    group = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // at_once
+    cuts = [0, *(np.nonzero(np.diff(group))[0] + 1).tolist(), len(texts)]
+    for start, stop in zip(cuts, cuts[1:]):
+        yield from encoder.ids(texts[start:stop])
 
 
 def _pack(shard: int, number: int, doc_ids: list, parts: list[bytes], base: int) -> dict:
@@ -177,10 +196,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        global _encoder
-        if "_encoder" not in globals():
-            _encoder = Encoder(definition.value)
-        base = max(_encoder.size, end_id + 1)
+        encoder = shared_encoder(definition.value)
+        base = max(encoder.size, end_id + 1)
         schema = pa.schema([
             ("shard", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
             ("doc_lengths", pa.list_(pa.int64())), ("base", pa.int32()), ("wide", pa.bool_()), ("symbols", pa.binary()),
@@ -188,7 +205,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         ])
         shard, number, size, doc_ids, parts = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in batches:
-            for doc_id, part in zip(batch["doc_id"], _parts(_encoder, batch["text"])):
+            for doc_id, part in zip(batch["doc_id"], _parts(encoder, batch["text"])):
                 part += end
                 if parts and size + len(part) > 4 * block_ids:
                     yield pa.RecordBatch.from_pylist([_pack(shard, number, doc_ids, parts, base)], schema)
