@@ -1,6 +1,6 @@
 """Language identification by fusing evidence: the text, its declared language, its host and address suffix.
 
-A small model of byte trigrams, fitted on a bounded sample of texts with a declared language, gives
+A small model of byte trigrams, fitted on a bounded sample of the texts of every declared language, gives
 the likelihood of each text. Grouped sums of these findings over the whole table then tell how far
 declared languages can be trusted and which languages a host publishes; the prior of a host leans on
 that of its address suffix, and this on the whole table. Bayes' rule joins the three per document.
@@ -8,6 +8,7 @@ that of its address suffix, and this on the whole table. Bayes' rule joins the t
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ from framelake.sources.tables import table
 
 CLASSES = 32
 AT_ONCE = 1 << 20
+DRAWS = 1 << 40
 
 
 def _letter_classes() -> np.ndarray:
@@ -42,35 +44,48 @@ def trigrams(text: bytes) -> Iterator[np.ndarray]:
         yield x[:-2] * CLASSES**2 + x[1:-1] * CLASSES + x[2:]
 
 
-def fit(docs: DataFrame, training_rows: int = 4000) -> tuple[list[str], np.ndarray]:
-    """Languages and log-likelihood ratios per trigram, from about ``training_rows`` rows with a declared language.
+def per_language(values: dict[str, object], kind: str) -> Column:
+    """The value of each row's declared language, null for others; a literal of any number of languages."""
+    return F.from_json(F.lit(json.dumps(values)), f"map<string,{kind}>")[F.col("declared")]
 
-    ``docs`` has columns ``text`` (binary) and ``declared``. The sample is drawn by a hash of the text.
+
+def fit(docs: DataFrame, training_rows: int = 4000) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """All declared languages, log-likelihood ratios per trigram, and each language's share of the declared rows.
+
+    ``docs`` has columns ``doc_id``, ``text`` (binary) and ``declared``. About ``training_rows`` rows of
+    each language are read, at least one, drawn by a hash of doc_id and text.
     """
     known = docs.where("declared is not null and length(text) > 0")
-    share = min(1.0, training_rows / max(1, docs.count()))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).coalesce(8)
+    known = known.select("text", "declared", F.pmod(F.xxhash64("doc_id", "text"), F.lit(DRAWS)).alias("draw"))
+    held = {r.declared: r for r in known.groupBy("declared").agg(F.count("*").alias("rows"), F.min("draw").alias("first")).collect()}
+    names = sorted(held)
+    if not names:
+        return [], np.zeros((CLASSES**3, 0), np.float32), np.zeros(0)
+    last = {n: max(r.first, min(DRAWS, DRAWS * training_rows // r.rows)) for n, r in held.items()}
+    sample = known.where(F.col("draw") <= per_language(last, "bigint"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, name in zip(batch["text"], batch["declared"]):
-                own = counts.setdefault(name.as_py(), np.zeros(CLASSES**3))
+                own = counts.setdefault(name.as_py(), np.zeros(CLASSES**3, np.int64))
                 for part in trigrams(text.as_py()):
                     own += np.bincount(part, minlength=CLASSES**3)
-        yield pa.RecordBatch.from_pydict({"declared": pa.array(counts, pa.string()), "counts": pa.array([c.tobytes() for c in counts.values()], pa.binary())})
-
-    found: dict[str, np.ndarray] = {}
-    for r in sample.select("text", "declared").mapInArrow(count, "declared string, counts binary").toLocalIterator():
-        found[r.declared] = found.get(r.declared, 0) + np.frombuffer(r.counts)
-    names = sorted(found)
-    if not names:
-        return [], np.zeros((CLASSES**3, 0), np.float32)
-    every = sum(found.values()) + 1.0
-    logs = np.stack([np.log((found[n] + 2 * every / every.sum() * 100) / (found[n].sum() + 200)) for n in names], 1)
+        for name, own in counts.items():
+            seen = np.nonzero(own)[0]
+            yield pa.RecordBatch.from_pydict({"declared": pa.array([name] * len(seen), pa.string()), "trigram": pa.array(seen), "n": pa.array(own[seen])})
+
+    counted = sample.select("text", "declared").mapInArrow(count, "declared string, trigram bigint, n bigint")
+    found = np.zeros((CLASSES**3, len(names)))
+    sums = counted.groupBy("declared", "trigram").agg(F.sum("n").alias("n")).toArrow()
+    column = {n: i for i, n in enumerate(names)}
+    found[sums["trigram"].to_numpy(), [column[n] for n in sums["declared"].to_pylist()]] = sums["n"].to_numpy()
+    every = found.sum(axis=1) + 1.0
+    logs = np.log((found + 2 * every[:, None] / every.sum() * 100) / (found.sum(axis=0) + 200))
     logs -= np.log(every / every.sum())[:, None]
     logs[0] = 0
-    return names, logs.astype(np.float32)
+    rows = np.array([held[n].rows for n in names], float)
+    return names, logs.astype(np.float32), rows / rows.sum()
 
 
 def text_evidence(docs: DataFrame, logs: np.ndarray, weight: int = 60) -> DataFrame:
@@ -132,31 +147,31 @@ def identify(
         F.col("doc_id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"),
         F.lower(F.trim(F.col(declared))).alias("declared"), F.lower(F.col(host).cast("string")).alias("host"),
     )
-    names, logs = fit(rows, training_rows)
+    names, logs, shares = fit(rows, training_rows)
     n = len(names)
     if not n:
         nothing = F.lit(None).cast("string")
         return rows.select("doc_id", nothing.alias("language"), F.lit(0.0).alias("probability"), nothing.alias("text_language"), "declared", F.lit(False).alias("accepted"))
-    scored = text_evidence(rows, logs).withColumn("found", normalised(F.col("likelihood")))
+    # Where texts fit several languages alike, as with a rare misspelt name of a common one, the common one counts.
+    usual = F.array(*map(F.lit, np.log(shares).tolist()))
+    scored = text_evidence(rows, logs).withColumn("found", normalised(F.zip_with("likelihood", usual, lambda a, b: a + b)))
     scored = materialize(scored.withColumn("suffix", F.regexp_extract("host", r"\.([^.]+)$", 1)))
     none = F.array(*[F.lit(0.0)] * n)
     read = scored.withColumn("found", F.when(F.col("trigrams") > 0, F.col("found")).otherwise(none))
 
-    everywhere = [(v + 1) for v in read.agg(_sums("found", n).alias("c")).first().c]
+    everywhere = [v + p for v, p in zip(read.agg(_sums("found", n).alias("c")).first().c, shares.tolist())]
     whole = F.array(*[F.lit(v / sum(everywhere)) for v in everywhere])
     suffixes = read.where("host is not null").groupBy("suffix").agg(_sums("found", n).alias("c"))
     hosts = read.where("host is not null").groupBy("host", "suffix").agg(_sums("found", n).alias("c"))
     suffixes = suffixes.select("suffix", _smoothed(F.col("c"), whole, strength).alias("above"))
     hosts = hosts.join(suffixes, "suffix").select("host", _smoothed(F.col("c"), F.col("above"), strength).alias("prior"))
 
-    said = read.where(F.col("declared").isin(names)).groupBy("declared").agg(_sums("found", n).alias("c")).collect()
+    said = read.where(F.col("declared").isNotNull() & (F.col("trigrams") > 0)).groupBy("declared").agg(_sums("found", n).alias("c")).collect()
     counts = np.ones((n, n))  # declared by true language
     for r in said:
         counts[names.index(r.declared)] += r.c
     trust = np.log(counts / counts.sum(axis=0))
-    claims = F.lit(None)
-    for name, row in zip(names, trust.tolist()):
-        claims = F.when(F.col("declared") == name, F.array(*map(F.lit, row))).otherwise(claims)
+    claims = per_language(dict(zip(names, trust.tolist())), "array<double>")
 
     joined = scored.join(hosts, "host", "left")
     evidence = F.zip_with("likelihood", F.coalesce(claims, none), lambda a, b: a + b)

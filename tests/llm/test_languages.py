@@ -42,3 +42,14 @@ def test_nothing_declared(spark):
     docs = spark.createDataFrame([(1, "abc", None, "s")], "doc_id long, text string, lang string, source string")
     assert [tuple(r) for r in languages.identify(docs).collect()] == [(1, None, 0.0, None, None, False)]
     assert languages.identify(docs.limit(0)).count() == 0
+
+
+def test_rare_declared_language(spark):
+    english, finnish = "the and that which there with from this ", "että hän oli mutta kaikki sitten joka tämä "
+    rows = [(i, english * 3 + str(i), "en", "a.example") for i in range(3000)]
+    rows += [(3000 + i, finnish * 3 + str(i), "fi", "a.example") for i in range(3)]
+    rows += [(4000, english * 3, "eng", "a.example"), (4001, finnish * 2, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r for r in languages.identify(docs, training_rows=40).collect()}
+    assert [got[i].language for i in (3000, 3001, 3002, 4001)] == ["fi"] * 4
+    assert all(got[i].language == "en" and got[i].accepted for i in range(3000))
