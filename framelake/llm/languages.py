@@ -4,6 +4,9 @@ A small model of byte trigrams, fitted on a bounded sample of the texts of every
 the likelihood of each text. Grouped sums of these findings over the whole table then tell how far
 declared languages can be trusted and which languages a host publishes; the prior of a host leans on
 that of its address suffix, and this on the whole table. Bayes' rule joins the three per document.
+
+Texts in none of these languages have a class of their own, in which letters follow each other by
+chance: the trigrams of a language fit its own texts better than that, and those of others worse.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ from framelake.sources.tables import table
 CLASSES = 32
 AT_ONCE = 1 << 20
 DRAWS = 1 << 40
+#: Share of texts in unknown languages that is expected before any text is read, and how much one trigram
+#: can speak for them: a single rare one must not outweigh all other evidence.
+UNKNOWN, MOST = 0.001, 4.0
 
 
 def _letter_classes() -> np.ndarray:
@@ -49,9 +55,17 @@ def per_language(values: dict[str, object], kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"map<string,{kind}>")[F.col("declared")]
 
 
+def by_chance(found: np.ndarray) -> np.ndarray:
+    """Log-likelihood of every trigram if its letters are independent: half as common as in ``found``, half alike."""
+    last = (found / np.maximum(found.sum(axis=0), 1)).sum(axis=1).reshape(-1, CLASSES).sum(axis=0)
+    letters = np.log((last / max(last.sum(), 1e-9) + 1 / CLASSES) / 2)
+    return (letters[:, None, None] + letters[:, None] + letters).ravel()
+
+
 def fit(docs: DataFrame, training_rows: int = 4000) -> tuple[list[str], np.ndarray, np.ndarray]:
     """All declared languages, log-likelihood ratios per trigram, and each language's share of the declared rows.
 
+    The ratios and shares have one more column than there are languages, for all unknown ones.
     ``docs`` has columns ``doc_id``, ``text`` (binary) and ``declared``. About ``training_rows`` rows of
     each language are read, at least one, drawn by a hash of doc_id and text.
     """
@@ -82,10 +96,11 @@ def fit(docs: DataFrame, training_rows: int = 4000) -> tuple[list[str], np.ndarr
     found[sums["trigram"].to_numpy(), [column[n] for n in sums["declared"].to_pylist()]] = sums["n"].to_numpy()
     every = found.sum(axis=1) + 1.0
     logs = np.log((found + 2 * every[:, None] / every.sum() * 100) / (found.sum(axis=0) + 200))
+    logs = np.column_stack([logs, np.minimum(by_chance(found), logs.max(axis=1) + MOST)])
     logs -= np.log(every / every.sum())[:, None]
     logs[0] = 0
     rows = np.array([held[n].rows for n in names], float)
-    return names, logs.astype(np.float32), rows / rows.sum()
+    return names, logs.astype(np.float32), np.append(rows / rows.sum() * (1 - UNKNOWN), UNKNOWN)
 
 
 def text_evidence(docs: DataFrame, logs: np.ndarray, weight: int = 60) -> DataFrame:
@@ -139,17 +154,17 @@ def identify(
     """``doc_id, language, probability, text_language, declared, accepted`` for every row of ``docs``.
 
     ``host`` names a column with a host; the part behind its last dot is the address suffix. Missing
-    declared languages and hosts add no evidence of their own. A row is accepted if its text has
-    letters and its language reaches the probability ``least``; null, empty and letterless texts are
-    not. Without any declared language in the table all languages are null. Other columns are ignored.
+    declared languages and hosts add no evidence of their own. Texts most likely in a language that no
+    row declares have a null language. A row is accepted if its text has letters and its language
+    reaches the probability ``least``; null, empty and letterless texts are not. Without any declared language in the table all languages are null. Other columns are ignored.
     """
     rows = docs.select(
         F.col("doc_id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"),
         F.lower(F.trim(F.col(declared))).alias("declared"), F.lower(F.col(host).cast("string")).alias("host"),
     )
     names, logs, shares = fit(rows, training_rows)
-    n = len(names)
-    if not n:
+    n = len(names) + 1  # the last class is for unknown languages
+    if not names:
         nothing = F.lit(None).cast("string")
         return rows.select("doc_id", nothing.alias("language"), F.lit(0.0).alias("probability"), nothing.alias("text_language"), "declared", F.lit(False).alias("accepted"))
     # Where texts fit several languages alike, as with a rare misspelt name of a common one, the common one counts.
@@ -167,7 +182,7 @@ def identify(
     hosts = hosts.join(suffixes, "suffix").select("host", _smoothed(F.col("c"), F.col("above"), strength).alias("prior"))
 
     said = read.where(F.col("declared").isNotNull() & (F.col("trigrams") > 0)).groupBy("declared").agg(_sums("found", n).alias("c")).collect()
-    counts = np.ones((n, n))  # declared by true language
+    counts = np.ones((n - 1, n))  # declared by true language
     for r in said:
         counts[names.index(r.declared)] += r.c
     trust = np.log(counts / counts.sum(axis=0))
@@ -176,13 +191,14 @@ def identify(
     joined = scored.join(hosts, "host", "left")
     evidence = F.zip_with("likelihood", F.coalesce(claims, none), lambda a, b: a + b)
     evidence = F.zip_with(evidence, F.coalesce("prior", whole), lambda a, b: a + F.log(b))
-    joined = joined.withColumn("fused", normalised(evidence)).withColumn("probability", F.array_max("fused"))
-    languages = F.array(*map(F.lit, names))
+    languages = F.array(*map(F.lit, [*names, None]))
     best = lambda column, top: F.element_at(languages, F.array_position(column, top).cast("int"))
+    joined = joined.withColumn("fused", normalised(evidence)).withColumn("probability", F.array_max("fused"))
+    language = best(F.col("fused"), F.col("probability"))
     return joined.select(
-        "doc_id", best(F.col("fused"), F.col("probability")).alias("language"), "probability",
+        "doc_id", language.alias("language"), "probability",
         F.when(F.col("trigrams") > 0, best(F.col("found"), F.array_max("found"))).alias("text_language"), "declared",
-        ((F.col("trigrams") > 0) & (F.col("probability") >= least)).alias("accepted"),
+        ((F.col("trigrams") > 0) & language.isNotNull() & (F.col("probability") >= least)).alias("accepted"),
     )
 
 

@@ -53,3 +53,14 @@ def test_rare_declared_language(spark):
     got = {r.doc_id: r for r in languages.identify(docs, training_rows=40).collect()}
     assert [got[i].language for i in (3000, 3001, 3002, 4001)] == ["fi"] * 4
     assert all(got[i].language == "en" and got[i].accepted for i in range(3000))
+
+
+def test_unknown_languages_are_rejected(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("lang is not null and text is not null")
+    labels = {r.doc_id: r.lang for r in docs.collect()}
+    for missing in ("de", "en"):
+        hidden = docs.selectExpr("doc_id", "text", f"nullif(lang, '{missing}') lang", "source")
+        got = languages.identify(hidden).collect()
+        wrong = [r for r in got if labels[r.doc_id] == missing]
+        assert wrong and sum(r.accepted for r in wrong) < 0.02 * len(wrong)
+        assert sum(r.accepted and r.language == labels[r.doc_id] for r in got) > 0.98 * (len(got) - len(wrong))
