@@ -28,11 +28,11 @@ from framelake.sources.tables import table
 
 LENGTH, PIECE = 100, 32
 SLICE = 1 << 19
-ROW = "anchor bigint, key bigint, doc bigint, place bigint, done boolean"
+ROW = "anchor bigint, key bigint, doc bigint, body bigint, place bigint, done boolean"
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-#: A place packs 15 bits of the text's hash, 32 bits of the first start, 8 bits of the distance from there to
-#: the anchor, and 8 bits of further starts.
-ANCHOR, START, TEXT = 8, 16, 48
+#: A place packs the first start, 8 bits of the distance from there to the anchor, and 8 bits of further starts.
+#: It belongs to the text with that ``doc`` and ``body``, the text's hash: several texts may share a doc_id.
+ANCHOR, START = 8, 16
 SHORT = 8
 
 
@@ -83,22 +83,28 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
     return pieces[at[first]], hasher(first, last + LENGTH) + shape.astype(np.uint64), first, shape
 
 
-def _place(text: bytes, start: np.ndarray, shape: np.ndarray | int) -> np.ndarray:
-    mark = int.from_bytes(hashlib.blake2b(text, digest_size=2).digest(), "big") >> 1
-    return (np.int64(mark) << TEXT) | (start.astype(np.int64) << START) | shape
+def _place(start: np.ndarray, shape: np.ndarray) -> np.ndarray:
+    return (start.astype(np.int64) << START) | shape
 
 
-def _rows(anchor: np.ndarray, key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
-    """Rows for the shuffle; all but the earliest of equal rows are repeats already and are spread at random."""
-    order = np.lexsort((place, doc, key, anchor))
-    anchor, key, doc, place = anchor[order], key[order], doc[order], place[order]
+def _rows(anchor: np.ndarray, key: np.ndarray, doc: np.ndarray, body: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+    """Rows for the shuffle; all but the earliest with equal keys are repeats already and are spread at random.
+
+    The same place of the same text, read again from a repeated row, is no repeat and is left out.
+    """
+    order = np.lexsort((place, body, doc, key, anchor))
+    anchor, key, doc, body, place = (c[order] for c in (anchor, key, doc, body, place))
     done = np.zeros(len(key), bool)
     done[1:] = (anchor[1:] == anchor[:-1]) & (key[1:] == key[:-1])
+    again = np.zeros(len(key), bool)
+    again[1:] = done[1:] & (doc[1:] == doc[:-1]) & (body[1:] == body[:-1]) & (place[1:] == place[:-1])
+    if again.any():
+        anchor, key, doc, body, place, done = (c[~again] for c in (anchor, key, doc, body, place, done))
     anchor = np.where(done, _mixed(doc.view(np.uint64)) >> np.uint64(48), anchor)
     key = np.where(done, np.uint64(0), key)
     return pa.RecordBatch.from_arrays(
-        [pa.array(anchor.view(np.int64)), pa.array(key.view(np.int64)), pa.array(doc), pa.array(place), pa.array(done)],
-        ["anchor", "key", "doc", "place", "done"],
+        [pa.array(anchor.view(np.int64)), pa.array(key.view(np.int64)), pa.array(doc), pa.array(body), pa.array(place), pa.array(done)],
+        ["anchor", "key", "doc", "body", "place", "done"],
     )
 
 
@@ -118,11 +124,11 @@ def _gathered(parts: Iterator[tuple[np.ndarray, ...]], most: int = 1 << 20) -> I
 def _all_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def parts() -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
+            for doc, body, text in zip(batch["doc"].to_pylist(), batch["body"].to_pylist(), batch["text"]):
                 text = text.as_py()
                 for at, data in _slices(text):
                     anchor, key, first, shape = stretches(data)
-                    yield anchor, key, np.full(len(key), doc, np.int64), _place(text, first + at, shape)
+                    yield anchor, key, np.full(len(key), doc, np.int64), np.full(len(key), body, np.int64), _place(first + at, shape)
 
     yield from _gathered(parts())
 
@@ -132,7 +138,7 @@ def _cut(size: int):
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            for doc, text, places in zip(batch["doc"].to_pylist(), batch["text"], batch["places"]):
+            for doc, body, text, places in zip(batch["doc"].to_pylist(), batch["body"].to_pylist(), batch["text"], batch["places"]):
                 text, places = text.as_py(), np.sort(np.array(places.as_py(), np.int64))
                 count = (places & 0xFF) + 1
                 step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -150,48 +156,48 @@ def _cut(size: int):
                         common = low + gap - gap // size * size
                         anchor = Hasher(data, BASES[0])(common, common + LENGTH - size + 1)
                         key = Hasher(data, BASES[1])(low, low + rest + LENGTH) + shape.astype(np.uint64) * np.uint64(size > 1)
-                        yield anchor, key, np.full(len(low), doc, np.int64), _place(text, low + at, shape)
+                        yield anchor, key, np.full(len(low), doc, np.int64), np.full(len(low), body, np.int64), _place(low + at, shape)
 
     return lambda batches: _gathered(parts(batches))
 
 
 def _later_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by anchor, key, doc and place: repeats, and first rows whose anchor has other keys too."""
-    names = ["anchor", "key", "doc", "place", "done"]
+    """From rows sorted by anchor, key, doc, body and place: repeats, and first rows whose anchor has other keys too."""
+    names = ["anchor", "key", "doc", "body", "place", "done"]
     last = None  # the first row of the key seen last, whether it was listed, and its anchor and key
 
-    def out(doc: np.ndarray, place: np.ndarray, repeat: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(place), pa.array(repeat)], ["doc", "place", "repeat"])
+    def out(*columns: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc", "body", "place", "repeat"])
 
     for batch in batches:
-        anchor, key, doc, place, done = (batch[c].to_numpy(zero_copy_only=False) for c in names)
+        anchor, key, doc, body, place, done = (batch[c].to_numpy(zero_copy_only=False) for c in names)
         if done.any():
-            yield out(doc[done], place[done], np.ones(done.sum(), bool))
-            anchor, key, doc, place = (c[~done] for c in (anchor, key, doc, place))
+            yield out(doc[done], body[done], place[done], np.ones(done.sum(), bool))
+            anchor, key, doc, body, place = (c[~done] for c in (anchor, key, doc, body, place))
         if last is not None:  # the last first row stands in front again, so this batch can be judged by itself
-            anchor, key, doc, place = (np.concatenate([[a], b]) for a, b in zip(last[:4], (anchor, key, doc, place)))
+            anchor, key, doc, body, place = (np.concatenate([[a], b]) for a, b in zip(last[:5], (anchor, key, doc, body, place)))
         if not len(key):
             continue
-        listed = last is not None and last[4]
+        listed = last is not None and last[5]
         same_anchor = anchor[1:] == anchor[:-1]
         new = np.ones(len(key), bool)
         new[1:] = ~same_anchor | (key[1:] != key[:-1])
         first = np.nonzero(new)[0]
         of = first[np.cumsum(new) - 1]
-        repeat = ~new & ((doc != doc[of]) | (place != place[of]))
+        repeat = ~new & ((doc != doc[of]) | (body != body[of]) | (place != place[of]))
         joined = anchor[first][1:] == anchor[first][:-1]
         several = np.append(joined, False) | np.append(False, joined)
         several[0] &= not listed
         chosen = np.concatenate([np.nonzero(repeat)[0], first[several]])
         if len(chosen):
-            yield out(doc[chosen], place[chosen], repeat[chosen])
+            yield out(doc[chosen], body[chosen], place[chosen], repeat[chosen])
         end = first[-1]
-        last = (anchor[end], key[end], doc[end], place[end], bool(several[-1]) or (listed and len(first) == 1))
+        last = (anchor[end], key[end], doc[end], body[end], place[end], bool(several[-1]) or (listed and len(first) == 1))
 
 
 def _compared(rows: DataFrame) -> DataFrame:
-    ordered = rows.repartition("anchor").sortWithinPartitions("anchor", "key", "doc", "place")
-    return ordered.mapInArrow(_later_ones, "doc bigint, place bigint, repeat boolean")
+    ordered = rows.repartition("anchor").sortWithinPartitions("anchor", "key", "doc", "body", "place")
+    return ordered.mapInArrow(_later_ones, "doc bigint, body bigint, place bigint, repeat boolean")
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,8 +205,6 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for text, places in zip(batch["text"], batch["places"]):
             text, places = text.as_py(), np.array(places.as_py() or [], np.int64)
-            mark = int(_place(text, np.zeros(1, np.int64), 0)[0]) >> TEXT
-            places = places[places >> TEXT == mark]
             first = places >> START & 0xFFFFFFFF
             change = np.zeros(len(text) + 1, np.int32)
             np.add.at(change, first, 1)
@@ -222,17 +226,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     and equal rows count as one document. Other columns are ignored.
     """
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
-    texts = docs.select(F.col("doc_id").cast("bigint"), doc.alias("doc"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    found = materialize(_compared(texts.select("doc", "text").mapInArrow(_all_stretches, ROW)))
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    texts = docs.select(F.col("doc_id").cast("bigint"), doc.alias("doc"), F.xxhash64(text).alias("body"), text.alias("text"))
+    found = materialize(_compared(texts.select("doc", "body", "text").mapInArrow(_all_stretches, ROW)))
     repeats = [found.where("repeat")]
     for size in (SHORT, 1):
         # The shuffle of the texts is the same in each of these joins, so it runs once.
-        unclear = found.where("not repeat").groupBy("doc").agg(F.collect_list("place").alias("places"))
-        found = _compared(texts.join(unclear, "doc").select("doc_id", "doc", "text", "places").mapInArrow(_cut(size), ROW))
+        unclear = found.where("not repeat").groupBy("doc", "body").agg(F.collect_list("place").alias("places"))
+        found = _compared(texts.join(unclear, ["doc", "body"]).select("doc_id", "doc", "body", "text", "places").mapInArrow(_cut(size), ROW))
         repeats.append(found.where("repeat"))
     places = repeats[0].unionByName(repeats[1]).unionByName(repeats[2])
-    places = places.groupBy("doc").agg(F.collect_list("place").alias("places"))
-    joined = texts.join(places, "doc", "left").select("doc_id", "text", "places")
+    places = places.groupBy("doc", "body").agg(F.collect_list("place").alias("places"))
+    joined = texts.join(places, ["doc", "body"], "left").select("doc_id", "text", "places")
     return joined.mapInArrow(_kept, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
 
 

@@ -64,3 +64,17 @@ def test_missing_and_repeated_ids(spark):
     got = {r.doc_id: r.n_removed for r in repeats.without_repeats(docs).collect()}
     assert got == {None: len(b), 5: 0, 7: 0}
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_read_by_one_task(spark):
+    rng = random.Random(13)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    shared, twice = text(130), text(400)
+    rows = [(1, twice), (1, twice), (2, shared + text(900)), (3, text(50) + shared), (3, text(2000) + shared[1:] + text(30))]
+    rows += [(None, text(rng.randint(100, 900)) + shared[:120] + text(9)) for _ in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    order = [(2**63 - 1 if r.doc_id is None else r.doc_id, r.body) for r in docs.selectExpr("doc_id", "xxhash64(cast(text as binary)) body").collect()]
+    want = plain({at: t for at, (_, t) in zip(order, rows)})
+    got = [tuple(r)[1:5] for r in repeats.without_repeats(docs).collect()]
+    assert sorted(got) == sorted(want[at] for at in order)
+    assert sum(removed == 0 for _, removed, *_ in got) == 3
