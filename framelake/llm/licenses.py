@@ -51,6 +51,8 @@ PHRASES = (
     Notice("apache-2", "apache license version 2", base=True),
     Notice("cc-by-nc", "cc by nc", base=True),
 )
+#: How file headers name a version of the GPL, with and without the choice of later ones.
+GPL_HEADER = "gnu general public license as published by the free software foundation"
 #: Openings and references of common licences.
 NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", ("permission is hereby granted free of charge",)),
@@ -58,6 +60,10 @@ NOTICES = (
     Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee", ("permission to use copy modify",)),
     Notice("gpl-3", "gnu general public license version 3"),
     Notice("gpl-2", "gnu general public license version 2"),
+    *(
+        Notice(f"gpl-{n}", f"{GPL_HEADER} {either}version {n} of the license", (GPL_HEADER, f"version {n} of the license"))
+        for n in (2, 3) for either in ("either ", "")
+    ),
     Notice("lgpl", "gnu lesser general public license"),
     Notice("agpl-3", "gnu affero general public license"),
     Notice("mpl-2", "mozilla public license version 2"),

@@ -43,3 +43,10 @@ def test_odd_texts(spark):
     got = check(docs)
     assert got[13].labels == "gpl-3" and got[14].labels == "mit" and 0.5 < got[14].score < 1 and not got[15].labels
     assert licenses.scan(docs.limit(0)).count() == 0
+
+
+def test_gpl_file_headers(spark):
+    header = "under the terms of the GNU General Public License as published by the\n * Free Software Foundation%s of the License"
+    ends = ["; either version 2", ", either version 3", "; version 2", ", version 3", ", either version 1"]
+    docs = spark.createDataFrame([(i, header % end + ", or (at your option)") for i, end in enumerate(ends)], "doc_id long, text string")
+    assert [r.labels for r in licenses.scan(docs).orderBy("doc_id").collect()] == ["gpl-2", "gpl-3", "gpl-2", "gpl-3", ""]
