@@ -20,10 +20,9 @@ STEPS = 64
 ROUNDS = 5
 
 
-def word_count(text: str = "text") -> Column:
-    """Words of a text as its spaces plus one: a cheap measure of tokens that is never 0."""
-    spaces = F.length(text) - F.length(F.replace(F.col(text), F.lit(" ")))
-    return F.coalesce(spaces, F.lit(0)).cast("bigint") + 1
+def token_count(text: str = "text") -> Column:
+    """Tokens of a text as a quarter of its UTF-8 bytes: a cheap measure for any script that is never 0."""
+    return F.greatest(F.ceil(F.octet_length(text) / 4), F.lit(1)).cast("bigint")
 
 
 def _measures(sources: DataFrame, exponents: list[float], budget: int | None) -> list:
@@ -85,7 +84,7 @@ def mix(
     token, repeated rows are mixed as rows of their own, and an empty table gives an empty result.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    size = tokens if tokens is not None else word_count()
+    size = tokens if tokens is not None else token_count()
     doc_id = F.xxhash64("doc_id", *[c for c in ("text",) if c in docs.columns])
     rows = docs.select(
         row.alias("row"), size.alias("size"), doc_id.alias("key"),
@@ -122,4 +121,4 @@ def mix(
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the mixture of all sources holds, how often, and where."""
     docs = table(spark, data_dir, "documents")
-    return mix(docs.select("doc_id", "source", word_count().alias("n_words")), F.col("n_words"))
+    return mix(docs.select("doc_id", "source", token_count().alias("n_tokens")), F.col("n_tokens"))

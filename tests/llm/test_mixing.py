@@ -62,3 +62,11 @@ def test_odd_rows(spark):
     assert got.columns == ["doc_id", "text", "source", "pass", "position", "weight"]
     assert sorted(Counter(r.doc_id for r in got.where("pass = 0").collect()).values()) == [1, 2, 2]
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_sources_without_spaces_have_their_share(spark):
+    texts = {"spaces": "some plain words " * 30, "lines": "some\nplain\twords\n" * 30, "none": "人人生而自由在尊严和权利上一律平等" * 10}
+    docs = spark.createDataFrame([(i, texts[s], s) for i, s in enumerate([*texts] * 20)], "doc_id long, text string, source string")
+    got = mixing.mix(docs).collect()
+    assert len(got) == 60
+    assert all(r.weight == pytest.approx(1 / 3, abs=0.01) for r in got)
