@@ -39,11 +39,12 @@ def detection_boxes(mot: DataFrame) -> DataFrame:
     """Boxes the tracker sees in MOT detection rows.
 
     Distinct rows with finite ``x, y, w, h`` and positive size, indexed from 0 within
-    (sequence, frame) by ``x, y, w, h`` and then score (nulls first), as corners.
+    (sequence, frame) by ``x, y, w, h`` and then score (nulls first), as corners. The detection file's
+    other fields only order repeats of a box and may be absent.
     """
     clean = mot.where(is_finite("x", "y", "w", "h") & (F.col("w") > 0) & (F.col("h") > 0)).distinct()
     order = Window.partitionBy("sequence", "frame").orderBy(
-        "x", "y", "w", "h", F.col("score").asc_nulls_first(), "obj_id", "wx", "wy", "wz"
+        "x", "y", "w", "h", F.col("score").asc_nulls_first(), *[c for c in ("obj_id", "wx", "wy", "wz") if c in mot.columns]
     )
     return clean.select(
         "sequence",
