@@ -9,6 +9,7 @@ can lie in any store that Spark reaches.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
@@ -26,12 +27,11 @@ from framelake.session import scratch_location
 from framelake.sources.tables import table
 
 BLOCK_IDS = 1 << 20
-ROUNDS = 4
 LEAST_COUNT = 24
-BINS = 18
+BINS = 20
 BLOCK_SCHEMA = (
     "shard int, block int, n_ids bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
-    "base int, wide boolean, symbols binary, rules binary, lengths binary"
+    "base int, wide boolean, symbols binary, rounds array<int>, rules binary, lengths binary"
 )
 
 
@@ -41,23 +41,63 @@ class Encoder:
     Byte-level tokenizers never join text across a single space between two visible characters,
     so texts are cut before such spaces and every different piece is encoded once. Texts with other
     white space around a cut, or with what may be a special token, are encoded as they are.
+
+    Where the tokenizer's own rule splits text into runs of letters, digits and marks, a word of
+    letters goes straight to its merge table, and a mark after it has ids of its own.
     """
 
+    MARKS = ",.;:!?"
+
     MOST_PIECES = 1 << 20
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.size = self.tokenizer.get_vocab_size()
         self.after_space = np.array([self.tokenizer.id_to_token(i).startswith("\u0120") for i in range(self.size)])
         self.pieces: dict[str, bytes | None] = {}  # None: not to be encoded by itself
+        rule = json.loads(definition)
+        splits = rule.get("pre_tokenizer") or {}
+        self.knows_words = (
+            rule["model"].get("type") == "BPE" and not rule.get("normalizer") and splits.get("type") == "ByteLevel"
+            and splits.get("use_regex", True) and not any(t["content"].strip().isalpha() for t in rule.get("added_tokens", []))
+        )
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in visible]  # byte-level vocabularies write these as the characters from 256 on
+        self.written = {b: 256 + i for i, b in enumerate(hidden)}
+        self.stored = [np.array([i], "<u4").tobytes() for i in range(self.size)]
+        self.marks = {"": b"", **{m: self._whole(m) for m in self.MARKS}}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _word(self, word: str) -> bytes:
+        """The ids of a word of letters after a space."""
+        written = word if word.isascii() else word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.written)
+        return b"".join([self.stored[t.id] for t in self.model.tokenize("\u0120" + written)])
+
+    def _learn_words(self, pieces: list[str]) -> list[str]:
+        """Encode words of letters, with or without a mark after them; returns the other pieces."""
+        others = []
+        for piece in pieces:
+            mark = piece[-1] if piece[-1] in self.MARKS else ""
+            word = piece[:-1] if mark else piece
+            if not word.isalpha():
+                others.append(piece)
+                continue
+            ids = self.pieces.get(word)
+            if ids is None:
+                ids = self.pieces[word] = self._word(word)
+            if mark:
+                self.pieces[piece] = ids + self.marks[mark]
+        return others
+
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces together, each after a space, and cut the ids where a token holds that space."""
+        if self.knows_words:
+            pieces = self._learn_words(pieces)
         for at in range(0, len(pieces), 100):
             some = pieces[at : at + 100]
             (encoded,) = self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)
@@ -71,7 +111,9 @@ class Encoder:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         cut = pc.split_pattern(texts, " ")
         words = pc.list_flatten(cut).dictionary_encode()
-        different = words.dictionary.to_pylist()
+        # Pieces hold no spaces: joined by them, all become Python strings at once.
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary), pa.scalar(" ", pa.large_string()))
+        different = joined[0].as_py().split(" ") if len(words.dictionary) else []
         if len(self.pieces) > self.MOST_PIECES:
             self.pieces.clear()
         new = [p for p in different if p not in self.pieces]
@@ -91,59 +133,75 @@ class Encoder:
                 yield self._whole(start) + stored[ends[first + 1] : ends[last]].to_pybytes()
 
 
-def compress(ids: np.ndarray, base: int, rounds: int = ROUNDS, least: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray]:
-    """Replace frequent pairs by symbols from ``base`` on; returns the sequence and the rules (n, 2).
+def _place(pairs: np.ndarray) -> np.ndarray:
+    """A hash of each pair below ``1 << BINS``."""
+    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BINS)).astype(np.int64)
+
 
-    Each round counts pairs by a hash of both ids, takes one pair per hash value if it occurs
-    ``least`` times, and replaces its occurrences from left to right where they don't overlap.
+def compress(ids: np.ndarray, base: int, least: int = LEAST_COUNT) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Replace pairs that occur ``least`` times by symbols from ``base`` on, until there are none left.
+
+    Returns the sequence and the rules of each round (n, 2), which only use symbols of earlier rounds. A round
+    counts all pairs and replaces the frequent ones from left to right where they don't overlap.
     """
-    sequence, rules = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
-    for _ in range(rounds):
-        if len(sequence) < 2:
-            break
-        pairs = sequence[:-1].astype(np.uint64) << np.uint64(32) | sequence[1:]
-        bins = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BINS)).astype(np.int64)
-        chosen = np.zeros(1 << BINS, np.uint64)
-        chosen[bins] = pairs
-        same = chosen[bins] == pairs
-        found = np.nonzero(np.bincount(bins[same], minlength=1 << BINS) >= least)[0]
-        if not len(found):
+    sequence, rules = ids.astype(np.uint64), []
+    while len(sequence) > 1:
+        pairs = sequence[:-1] << np.uint64(32) | sequence[1:]
+        ordered = np.sort(pairs)
+        bounds = np.nonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))[0]
+        frequent = ordered[bounds[:-1][np.diff(bounds) >= least]]
+        if not len(frequent):
             break
-        symbol = np.zeros(1 << BINS, np.uint32)
-        symbol[found] = base + np.arange(len(found), dtype=np.uint32)
-        at = np.nonzero(same & (symbol[bins] > 0))[0]
+        number = np.full(1 << BINS, -1, np.int32)
+        number[_place(frequent)] = np.arange(len(frequent), dtype=np.int32)
+        found = number[_place(pairs)]
+        at = np.nonzero(found >= 0)[0]
+        at = at[frequent[found[at]] == pairs[at]]  # frequent pairs with the place of another have to wait a round
         run = np.arange(len(at))
         starts = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, run, 0))
         at = at[(run - starts) % 2 == 0]
+        used = np.bincount(found[at], minlength=len(frequent)) > 0
+        sequence[at] = base + (np.cumsum(used) - 1)[found[at]]
         stays = np.ones(len(sequence), bool)
         stays[at + 1] = False
-        sequence[at] = symbol[bins[at]]
         sequence = sequence[stays]
-        rules.append(np.stack([chosen[found] >> np.uint64(32), chosen[found] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
-        base += len(found)
-    return sequence, np.concatenate(rules)
+        chosen = frequent[used]
+        rules.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype("<u4"))
+        base += len(chosen)
+    return sequence, rules
+
+
+def rule_lengths(rules: list[np.ndarray], base: int) -> np.ndarray:
+    """How many ids each rule stands for."""
+    lengths = np.ones(base + sum(map(len, rules)), np.int64)
+    for pairs in rules:
+        lengths[base : base + len(pairs)] = lengths[pairs].sum(1)
+        base += len(pairs)
+    return lengths[len(lengths) - sum(map(len, rules)) :]
 
 
-def rule_lengths(rules: np.ndarray, base: int) -> np.ndarray:
-    """How many ids each rule stands for; rules only use earlier symbols."""
-    lengths: list[int] = []
-    for a, b in rules.tolist():
-        lengths.append((lengths[a - base] if a >= base else 1) + (lengths[b - base] if b >= base else 1))
-    return np.array(lengths, np.uint32)
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places from each start on, ``lengths`` of them, one stretch after another."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
 
 
 class Block:
     """Random access to the ids of one stored block."""
 
-    def __init__(self, base: int, wide: bool, symbols: bytes, rules: bytes, lengths: bytes):
+    def __init__(self, base: int, wide: bool, symbols: bytes, rounds: list[int], rules: bytes, lengths: bytes):
         self.symbols = np.frombuffer(symbols, "<u4" if wide else "<u2")
         self.length = np.concatenate([np.ones(base, np.int64), np.frombuffer(lengths, "<u4")])
-        flat = [np.arange(base, dtype=np.uint32)]
-        for a, b in np.frombuffer(rules, "<u4").reshape(-1, 2).tolist():
-            part = [flat[x - base + 1] if x >= base else flat[0][x : x + 1] for x in (a, b)]
-            flat.append(np.concatenate(part))
-        self.flat = np.concatenate(flat)
         self.offset = np.cumsum(self.length) - self.length
+        self.flat = np.empty(self.length.sum(), np.uint32)
+        self.flat[:base] = np.arange(base)
+        pairs = np.frombuffer(rules, "<u4").reshape(-1, 2)
+        for count in rounds:  # the rules of a round are expanded together, by those of earlier ones
+            own, pairs = pairs[:count].ravel(), pairs[count:]
+            start = self.offset[base]
+            expanded = self.flat[_spread(self.offset[own], self.length[own])]
+            self.flat[start : start + len(expanded)] = expanded
+            base += count
         self.ends = np.cumsum(self.length[self.symbols])
 
     def ids(self, start: int, stop: int) -> np.ndarray:
@@ -152,10 +210,8 @@ class Block:
             return np.zeros(0, "<u4")
         low, high = np.searchsorted(self.ends, [start, stop - 1], "right")
         symbols = self.symbols[low : high + 1]
-        n = self.length[symbols]
-        before = np.cumsum(n) - n
-        expanded = self.flat[np.arange(n.sum()) + np.repeat(self.offset[symbols] - before, n)]
-        skip = start - (self.ends[low] - n[0])
+        expanded = self.flat[_spread(self.offset[symbols], self.length[symbols])]
+        skip = start - (self.ends[low] - self.length[symbols[0]])
         return expanded[skip : skip + stop - start].astype("<u4")
 
 
@@ -176,11 +232,11 @@ def _parts(encoder: Encoder, texts: pa.Array, at_once: int = 1 << 23) -> Iterato
 def _pack(shard: int, number: int, doc_ids: list, parts: list[bytes], base: int) -> dict:
     ids = np.frombuffer(b"".join(parts), "<u4")
     symbols, rules = compress(ids, base)
-    wide = base + len(rules) > 1 << 16
+    wide = base + sum(map(len, rules)) > 1 << 16
     return {
         "shard": shard, "block": number, "n_ids": len(ids), "doc_ids": doc_ids, "doc_lengths": [len(p) // 4 for p in parts],
         "base": base, "wide": wide, "symbols": symbols.astype("<u4" if wide else "<u2").tobytes(),
-        "rules": rules.astype("<u4").tobytes(), "lengths": rule_lengths(rules, base).astype("<u4").tobytes(),
+        "rounds": [len(r) for r in rules], "rules": b"".join(r.tobytes() for r in rules), "lengths": rule_lengths(rules, base).astype("<u4").tobytes(),
     }
 
 
@@ -201,7 +257,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         schema = pa.schema([
             ("shard", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
             ("doc_lengths", pa.list_(pa.int64())), ("base", pa.int32()), ("wide", pa.bool_()), ("symbols", pa.binary()),
-            ("rules", pa.binary()), ("lengths", pa.binary()),
+            ("rounds", pa.list_(pa.int32())), ("rules", pa.binary()), ("lengths", pa.binary()),
         ])
         shard, number, size, doc_ids, parts = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in batches:
@@ -233,7 +289,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 r = {c: batch[c][row].as_py() for c in batch.schema.names}
-                block = Block(r["base"], r["wide"], r["symbols"], r["rules"], r["lengths"])
+                block = Block(r["base"], r["wide"], r["symbols"], r["rounds"], r["rules"], r["lengths"])
                 ends = np.cumsum(r["doc_lengths"])
                 starts = ends - r["doc_lengths"]
                 ids = block.ids(0, int(ends[-1]))

@@ -25,9 +25,12 @@ def test_pair_grammar_round_trip():
     for n in (0, 1, 2, 7, 5000, 60000):
         ids = rng.integers(0, 9, n).astype("<u4") ** 2
         for data in (ids, np.zeros(n, "<u4"), np.tile(ids[:50], 1 + n // 50)[:n]):
-            symbols, rules = tf.compress(data, 100, rounds=8, least=4)
+            symbols, rules = tf.compress(data, 100, least=4)
+            pairs = np.stack([symbols[:-1], symbols[1:]], 1)
+            assert n < 2 or np.unique(pairs, axis=0, return_counts=True)[1].max(initial=0) < 4
             lengths = tf.rule_lengths(rules, 100).astype("<u4")
-            block = tf.Block(100, True, symbols.astype("<u4").tobytes(), rules.astype("<u4").tobytes(), lengths.tobytes())
+            rounds, stored = [len(r) for r in rules], b"".join(r.tobytes() for r in rules)
+            block = tf.Block(100, True, symbols.astype("<u4").tobytes(), rounds, stored, lengths.tobytes())
             assert (block.ids(0, n) == data).all()
             for _ in range(20):
                 a, b = sorted(rng.integers(0, n + 1, 2))
@@ -36,6 +39,20 @@ def test_pair_grammar_round_trip():
                 assert len(symbols) < n / 2
 
 
+def test_pieces_equal_direct_encoding():
+    """Words of every kind of letter, marks, digits and apostrophes, each after a space."""
+    rng = random.Random(6)
+    with open(FILE, encoding="utf-8") as f:
+        encoder = tf.Encoder(f.read())
+    assert encoder.knows_words
+    letters = "etaoinshrTHEéÈñßÿİıǅдЖ中文אشªʰ\u0301\U00010400"
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(4000)]
+    words = [w + rng.choice(["", "", ",", ".", "!?", "'s", "7", "-", "…", ":"]) for w in words]
+    texts = [" ".join(rng.choices(words, k=40)) for _ in range(200)]
+    for text, got in zip(texts, encoder.ids(tf.pa.array(texts))):
+        assert np.frombuffer(got, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_files_equal_direct_encoding(spark, tmp_path):
     rng = random.Random(1)
     texts = odd_texts() + [" ".join(rng.choices(["alpha", "beta,", "gamma\nx", "δέλτα"], k=300)) for _ in range(40)]
