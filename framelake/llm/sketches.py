@@ -72,22 +72,40 @@ def merged_sketches(sketches: DataFrame, key: str, k: int = SIZE) -> DataFrame:
     """
     kind = sketches.schema[key].dataType.simpleString()
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def batch_of(found: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(found), arrow_kind), pa.array(map(encode, found.values()), pa.string())], [key, "fingerprint"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict = {}
-        schema = None
         for batch in batches:
-            schema = batch.schema
             for name, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
                 now = decode(text or "")
                 found[name] = merge(found[name], now, k) if name in found else now
             if len(found) > 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(found, schema[0].type), pa.array(map(encode, found.values()))], schema=schema)
+                yield batch_of(found)
                 found = {}
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(found, schema[0].type), pa.array(map(encode, found.values()))], schema=schema)
+            yield batch_of(found)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by key, so only the last key of a batch may go on in the next."""
+        found: dict = {}
+        for batch in batches:
+            for name, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+                now = decode(text)
+                found[name] = merge(found[name], now, k) if name in found else now
+            if len(found) > 1:
+                last = {name: found.pop(name)}
+                yield batch_of(found)
+                found = last
+        if found:
+            yield batch_of(found)
+
+    from pyspark.sql.pandas.types import to_arrow_type
 
-    rows = sketches.select(key, F.col("fingerprint").cast("string")).mapInArrow(combine, f"`{key}` {kind}, fingerprint string")
-    return rows.repartition(key).mapInArrow(combine, rows.schema)
+    arrow_kind = to_arrow_type(sketches.schema[key].dataType)
+    rows = sketches.select(key, F.col("fingerprint").cast("string")).mapInArrow(gather, f"`{key}` {kind}, fingerprint string")
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(finish, rows.schema)
 
 
 def _blocks(docs: DataFrame, doc_id: Column) -> DataFrame:

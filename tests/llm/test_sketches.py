@@ -66,3 +66,13 @@ def test_repeated_missing_and_single_rows(spark):
     (one,) = sk.edited_likeness(spark.createDataFrame([(1, "abc abc")], schema)).collect()
     assert one.near_next == 1 and one.edited_sha256 == hashlib.sha256(b"abc aab").hexdigest()
     assert sk.edited_likeness(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_many_keys_in_one_partition_merge_once(spark):
+    """More keys than a task holds at a time, each in several rows far apart."""
+    sketch = lambda word: sk.encode(sk.sketch(word.encode(), shingle=1))
+    words = [sketch(w) for w in ("alpha", "beta", "gamma")]
+    rows = spark.range(90_000).selectExpr("id % 30000 AS key", f"array('{words[0]}', '{words[1]}', '{words[2]}')[cast(id / 30000 as int)] AS fingerprint")
+    got = sk.merged_sketches(rows.coalesce(1), "key").collect()
+    whole = sk.encode(sk.sketch(b"alpha beta gamma", shingle=1))
+    assert len(got) == 30_000 == len({r.key for r in got}) and {r.fingerprint for r in got} == {whole}
