@@ -77,6 +77,8 @@ def mix(
 ) -> DataFrame:
     """``docs`` as the mixture holds them: all columns, ``pass``, ``position`` and ``weight`` (of the source).
 
+    An added column takes underscores after its name as long as ``docs`` has a column of that name.
+
     ``position`` rises from 0 to 1 along the mixture; sorted by it, every stretch holds the sources
     at their weights. ``budget`` is the number of tokens of the whole mixture; by default it is the
     smallest at which every document appears at least once. A document belongs to the mixture if it
@@ -115,7 +117,10 @@ def mix(
     inner = Window.partitionBy("from", "block", "pass").orderBy(F.xxhash64("key", "pass", F.lit(seed)), "key")
     at = F.col("start") + F.coalesce(F.sum("size").over(inner.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     laid = laid.withColumn("at", at).where("at < budget")
-    return laid.select("row.*", F.col("pass").alias("pass"), (F.col("at") / F.col("budget")).alias("position"), "weight")
+    taken = {c.lower() for c in docs.columns}
+    added = {"pass": F.col("pass"), "position": F.col("at") / F.col("budget"), "weight": F.col("weight")}
+    names = {name: next(n for n in (name + "_" * i for i in range(len(taken) + 1)) if n not in taken) for name in added}
+    return laid.select("row.*", *[value.alias(names[name]) for name, value in added.items()])
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,3 +70,10 @@ def test_sources_without_spaces_have_their_share(spark):
     got = mixing.mix(docs).collect()
     assert len(got) == 60
     assert all(r.weight == pytest.approx(1 / 3, abs=0.01) for r in got)
+
+
+def test_added_columns_keep_out_of_the_way(spark):
+    docs = spark.createDataFrame([(1, "a", "s", 7, 8, "w", 9)], "doc_id long, text string, source string, pass int, Position int, weight string, weight_ int")
+    got = mixing.mix(docs)
+    assert got.columns == [*docs.columns, "pass_", "position_", "weight__"]
+    assert got.select(docs.columns).collect() == docs.collect()
