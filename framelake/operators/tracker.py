@@ -390,6 +390,10 @@ class Tracker:
         self.last_frame = max(self.last_frame, frame - 1)
         return rows
 
+    def outlook(self) -> str:
+        """All of the state that later emitted boxes depend on; equal outlooks have equal futures."""
+        return json.dumps([[t.x, t.v, t.a, t.b, t.c, t.since, min(t.streak, self.min_hits)] for t in self.tracks])
+
     def to_json(self) -> str:
         """Serialise the whole tracker (live tracks and counters) for streaming state."""
         return json.dumps(

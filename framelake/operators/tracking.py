@@ -15,6 +15,12 @@ and the tracker restarts from nothing except the frame number and the next track
 
 A camera holding a third of all rows is thereby spread over as many tasks as it has quiet
 stretches, and no step collects a sequence into one group.
+
+A camera that is never quiet is cut too. A chunk of more than ``PIECE`` frames is tracked in pieces at the
+same time: each piece starts from nothing ``OVERLAP`` frames early, in the hope that its live tracks
+are the true ones when its own frames begin. That is so if every live track began inside the overlap, or
+has been seen long enough. Where the state differs from the one that the piece before ends with, the
+piece runs again from that state (:func:`_settle`), so the result is always that of one sequential run.
 """
 
 from __future__ import annotations
@@ -34,6 +40,9 @@ from framelake.operators.tracker import Tracker, smooth
 from framelake.session import materialize
 
 FRAME_BLOCK = 1 << 16
+PIECE = 1 << 16
+OVERLAP = 1 << 12
+
 
 def detection_boxes(mot: DataFrame) -> DataFrame:
     """Boxes the tracker sees in MOT detection rows.
@@ -79,7 +88,7 @@ def _chunks(boxes: DataFrame, seq: str, frame: str, max_age: int) -> DataFrame:
 RAW_SCHEMA = (
     "{seq} string, chunk bigint, {frame} bigint, track_id bigint, x1 double, y1 double, x2 double, y2 double, "
     "age bigint, hits bigint, hit_streak bigint, time_since_update bigint, emitted boolean, "
-    "births bigint, seconds double, frames bigint"
+    "births bigint, seconds double, frames bigint, began string, ended string, state string, carried array<bigint>"
 )
 
 RAW_COLUMNS = [
@@ -97,50 +106,82 @@ RAW_COLUMNS = [
     "births",
     "seconds",
     "frames",
+    "began",
+    "ended",
+    "state",
+    "carried",
 ]
 
 
-def _track_sorted_partitions(seq: str, frame: str, max_age: int, min_hits: int, iou_threshold: float, report_all: bool):
+def _track_sorted_partitions(
+    seq: str, frame: str, max_age: int, min_hits: int, iou_threshold: float, report_all: bool, piece: int | None = None
+):
     """mapInPandas body: rows arrive sorted by (sequence, chunk, frame, order) within a partition.
 
     Frames are cut out of each Arrow batch; a frame split across two batches is carried over.
-    Every chunk ends with one summary row (births, tracker seconds, frames stepped).
+    Every chunk ends with one summary row (births, tracker seconds, frames stepped). Frames before a
+    chunk's first one only warm its tracker up. A row with a ``state`` gives the tracker to start from.
+
+    With ``piece``, a chunk that lasts ``piece`` frames may go on in another: its summary has the state it
+    ``began`` and ``ended`` with. Tracks alive at the start have ids -1, -2, ... in their order, and
+    ``carried`` lists the ids of those alive at the end.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = {"tracker": None, "key": None, "seconds": 0.0, "first": 0}
         out: list[tuple] = []
 
+        def begin():
+            """From here on frames are the chunk's own; live tracks get ids that refer to the start."""
+            t, first = state["tracker"], state["key"][1]
+            t.advance_to(first)
+            state.update(own=True, first=first, began=t.outlook() if state["warm"] else None)
+            for slot, track in enumerate(t.tracks):
+                track.id = -1 - slot
+            t.next_id, t.births = 1, 0
+
         def close_chunk():
             t = state["tracker"]
-            if t is not None:
+            if t is not None and state["own"]:
                 key = state["key"]
                 frames = t.last_frame - state["first"] + 1
                 if report_all:  # the frames in which the last tracks run out
                     for gf, *r in t.advance_to(t.last_frame + max_age + 2):
                         add(key, gf, r)
+                ended = (None, None, None)
+                if piece and frames >= piece - max_age - 1:
+                    t.advance_to(key[1] + piece)
+                    ended = t.outlook(), t.to_json(), [track.id for track in t.tracks]
                 empty = (None,) * 10
-                out.append((key[0], key[1], None, *empty, t.births, state["seconds"], frames))
+                out.append((key[0], key[1], None, *empty, t.births, state["seconds"], frames, state["began"], *ended))
 
         def add(key, f, row):
             if report_all:
                 tid, x1, y1, x2, y2, age, hits, streak, since, shown = row
-                out.append((key[0], key[1], f, tid, x1, y1, x2, y2, age, hits, streak, since, shown, None, None, None))
+                out.append((key[0], key[1], f, tid, x1, y1, x2, y2, age, hits, streak, since, shown, *(None,) * 7))
             else:
                 tid, x1, y1, x2, y2 = row
-                out.append((key[0], key[1], f, tid, x1, y1, x2, y2, None, None, None, None, True, None, None, None))
+                out.append((key[0], key[1], f, tid, x1, y1, x2, y2, None, None, None, None, True, *(None,) * 7))
 
-        def process(key, f, dets):
+        def process(key, f, dets, given=None):
             if key != state["key"]:
                 close_chunk()
-                t = Tracker(max_age, min_hits, iou_threshold, report_all=report_all)
-                t.last_frame = f - 1
-                state.update(tracker=t, key=key, seconds=0.0, first=f)
+                t = Tracker.from_json(given) if given else Tracker(max_age, min_hits, iou_threshold, report_all=report_all)
+                if not given:
+                    t.last_frame = f - 1
+                state.update(tracker=t, key=key, seconds=0.0, own=False, warm=bool(given) or f < key[1])
+                if given:
+                    begin()
+                    return
+            if not state["own"] and f >= key[1]:
+                begin()
             t = state["tracker"]
             tic = time.perf_counter()
             gap_rows = t.advance_to(f) if f > t.last_frame + 1 else ()
             rows_out = t.step(f, dets)
             state["seconds"] += time.perf_counter() - tic
+            if not state["own"]:
+                return
             for gf, *r in gap_rows:
                 add(key, gf, r)
             for r in rows_out:
@@ -163,10 +204,11 @@ def _track_sorted_partitions(seq: str, frame: str, max_age: int, min_hits: int,
             chunks = pdf["chunk"].to_numpy()
             frames = pdf[frame].to_numpy()
             boxes = pdf[["x1", "y1", "x2", "y2"]].to_numpy(dtype=float)
+            given = pdf["state"].to_numpy() if "state" in pdf else None
             change = np.flatnonzero((seqs[1:] != seqs[:-1]) | (chunks[1:] != chunks[:-1]) | (frames[1:] != frames[:-1])) + 1
             bounds = np.concatenate([[0], change, [len(pdf)]])
             for lo, hi in zip(bounds[:-2].tolist(), bounds[1:-1].tolist()):
-                process((seqs[lo], int(chunks[lo])), int(frames[lo]), boxes[lo:hi])
+                process((seqs[lo], int(chunks[lo])), int(frames[lo]), boxes[lo:hi], None if given is None else given[lo])
             carry = pdf.iloc[bounds[-2] :]
             res = drain()
             if res is not None:
@@ -177,6 +219,7 @@ def _track_sorted_partitions(seq: str, frame: str, max_age: int, min_hits: int,
                 (seqs[0], int(carry["chunk"].iat[0])),
                 int(carry[frame].iat[0]),
                 carry[["x1", "y1", "x2", "y2"]].to_numpy(dtype=float),
+                carry["state"].iat[0] if "state" in carry else None,
             )
         close_chunk()
         res = drain()
@@ -186,6 +229,55 @@ def _track_sorted_partitions(seq: str, frame: str, max_age: int, min_hits: int,
     return run
 
 
+def _cut(chunked: DataFrame, frame: str, piece: int, overlap: int) -> DataFrame:
+    """Cut chunks into pieces of ``piece`` frames; the last ``overlap`` frames of each also go to the next."""
+    own = F.col("chunk") + F.floor((F.col(frame) - F.col("chunk")) / piece) * piece
+    following = F.when(F.col(frame) >= own + piece - overlap, own + piece)
+    return chunked.withColumn("chunk", F.explode(F.array_compact(F.array(own, following))))
+
+
+def _settle(shared: DataFrame, boxes: DataFrame, seq: str, frame: str, order: str, piece: int, n: int, work) -> DataFrame:
+    """Run pieces again until each began with the state that the one before it ended with.
+
+    All pieces that don't fit run at once, from the state that the piece before has now. The first of
+    them is right afterwards, mostly the others too.
+    """
+    while True:
+        ends = shared.where("ended is not null").select(seq, (F.col("chunk") + piece).alias("chunk"), F.col("ended").alias("_ended"), F.col("state").alias("_state"))
+        begun = shared.where("began is not null").select(seq, "chunk", "began")
+        wrong = materialize(begun.join(ends, [seq, "chunk"]).where("began <> _ended").select(seq, "chunk", F.col("_state").alias("state")))
+        if wrong.isEmpty():
+            return shared
+        keys = wrong.select(seq, "chunk")
+        again = boxes.join(keys, [seq, "chunk"], "left_semi").where(F.col(frame) >= F.col("chunk"))
+        starts = wrong.withColumn(frame, F.col("chunk") - 1)
+        rows = again.unionByName(starts, allowMissingColumns=True).repartition(n, seq, "chunk").sortWithinPartitions(seq, "chunk", frame, order)
+        redone = rows.select(seq, "chunk", frame, "x1", "y1", "x2", "y2", "state").mapInPandas(work, shared.schema)
+        shared = materialize(shared.join(keys, [seq, "chunk"], "left_anti").select(shared.columns).unionByName(redone))
+
+
+def _carried_ids(chunks: DataFrame, seq: str) -> DataFrame:
+    """``(sequence, chunk, track_id, own_id)``: whose ids the tracks have that were alive when a piece began.
+
+    One row per piece is passed along each sequence, with the ids of its live tracks.
+    """
+    fields = f"{seq} string, chunk bigint, track_id bigint, own_id bigint"
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, ids = None, []
+        for pdf in batches:
+            out = []
+            for name, chunk, first, began, carried in pdf.itertuples(index=False, name=None):
+                if name != last or began is None:
+                    last, ids = name, []
+                out += [(name, chunk, -1 - slot, own) for slot, own in enumerate(ids)]
+                ids = [ids[-1 - i] if i < 0 else first + i - 1 for i in (carried if carried is not None else [])]
+            yield pd.DataFrame(out, columns=[seq, "chunk", "track_id", "own_id"])
+
+    rows = chunks.select(seq, "chunk", "first_id", "began", "carried").repartition(seq).sortWithinPartitions(seq, "chunk")
+    return rows.mapInPandas(follow, fields)
+
+
 def run_tracker(
     boxes: DataFrame,
     seq: str = "sequence",
@@ -196,13 +288,16 @@ def run_tracker(
     iou_threshold: float = 0.3,
     report_all: bool = False,
     partitions: int | None = None,
+    piece: int = PIECE,
+    overlap: int = OVERLAP,
 ) -> tuple[DataFrame, DataFrame]:
     """Track corner boxes per sequence; returns ``(track_rows, chunk_summary)``.
 
     ``track_rows``: ``seq, frame, track_id, x1, y1, x2, y2`` (plus the counters and ``emitted``
     when ``report_all``), with ids from 1 per sequence in birth order. ``chunk_summary``: one row
     per chunk with ``chunk`` (its first frame), ``births``, ``first_id``, ``seconds`` spent in the
-    tracker and ``frames`` stepped.
+    tracker and ``frames`` stepped. Chunks of more than ``piece`` frames are tracked in pieces, but not
+    when all counters are reported, which reach back to a track's birth.
     """
     spark = boxes.sparkSession
     # Chunks differ a lot in length; a few tasks per core keep the longest from idling the rest.
@@ -211,14 +306,17 @@ def run_tracker(
     # instead of recomputing their whole lineage, which may include a model or a dedup shuffle.
     boxes = boxes.select(seq, frame, order, "x1", "y1", "x2", "y2").persist(StorageLevel.MEMORY_AND_DISK)
     chunked = boxes.join(_chunks(boxes, seq, frame, max_age), [seq, frame])
+    if not report_all:
+        chunked = _cut(chunked, frame, piece, overlap)
+    work = _track_sorted_partitions(seq, frame, max_age, min_hits, iou_threshold, report_all, None if report_all else piece)
     ordered = chunked.repartition(n, seq, "chunk").sortWithinPartitions(seq, "chunk", frame, order)
-    raw = ordered.select(seq, "chunk", frame, "x1", "y1", "x2", "y2").mapInPandas(
-        _track_sorted_partitions(seq, frame, max_age, min_hits, iou_threshold, report_all),
-        RAW_SCHEMA.format(seq=seq, frame=frame),
-    )
+    raw = ordered.select(seq, "chunk", frame, "x1", "y1", "x2", "y2").mapInPandas(work, RAW_SCHEMA.format(seq=seq, frame=frame))
     # The tracker output is read twice (tracks and per-chunk births); it is computed once and
     # its lineage cut, so the tracker never runs twice for one result.
     shared = materialize(raw)
+    in_pieces = not report_all and not shared.where("began is not null").isEmpty()
+    if in_pieces:
+        shared = _settle(shared, chunked, seq, frame, order, piece, n, work)
     boxes.unpersist()
     summary = shared.where(F.col("births").isNotNull())
     before = Window.partitionBy(seq).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -229,13 +327,20 @@ def run_tracker(
         (F.coalesce(F.sum("births").over(before), F.lit(0)) + 1).alias("first_id"),
         "seconds",
         "frames",
+        "began",
+        "carried",
     )
     extra = ["age", "hits", "hit_streak", "time_since_update", "emitted"] if report_all else []
     tracks = shared.where(F.col("births").isNull()).join(chunks.select(seq, "chunk", "first_id"), [seq, "chunk"])
+    track_id = F.col("track_id") + F.col("first_id") - 1
+    if in_pieces:
+        tracks = tracks.join(_carried_ids(chunks, seq), [seq, "chunk", "track_id"], "left")
+        track_id = F.coalesce("own_id", track_id)
+    chunks = chunks.drop("began", "carried")
     rows = tracks.select(
         seq,
         frame,
-        (F.col("track_id") + F.col("first_id") - 1).alias("track_id"),
+        track_id.alias("track_id"),
         "x1",
         "y1",
         "x2",
