@@ -15,6 +15,7 @@ from framelake.operators.ordered import number_rows, previous_row
 REGISTRY_COLUMNS = ["reg_id", "camera_name", "camera_path", "is_activated"]
 
 DAY_MICROS = 86_400_000_000
+BEGINNING, END = -(1 << 63), (1 << 63) - 1
 
 
 def _named(c: str = "camera_name") -> Column:
@@ -172,6 +173,30 @@ def command_outcomes(registry: DataFrame, commands: DataFrame) -> tuple[DataFram
     return final, outcomes
 
 
+def activity_changes(registry: DataFrame, commands: DataFrame) -> DataFrame:
+    """``camera_name, at, cmd_id, active``: from when on each camera is active or not, as commands are applied.
+
+    ``at`` counts microseconds since 1970; what holds before all commands has the least bigint. Commands only
+    ever switch a camera's lowest document, so from the first time another one is active, the camera stays so.
+    """
+    _, outcomes = command_outcomes(registry, commands)
+    issued = commands.select("cmd_id", F.unix_micros("issued_at").alias("at")).distinct()
+    applied = outcomes.where("target_reg_id is not null").withColumnRenamed("target_reg_id", "reg_id").join(issued, "cmd_id")
+    applied = applied.select("camera_name", "reg_id", "at", "cmd_id", (F.col("action") != "deactivate").alias("active"))
+    given = registry.select(
+        "camera_name", "reg_id", F.lit(BEGINNING).alias("at"), F.lit(-1).cast("bigint").alias("cmd_id"),
+        F.col("is_activated").eqNullSafe(True).alias("active"),
+    )
+    changes = given.unionByName(applied).where(_named())
+    lowest = changes.groupBy("camera_name").agg(F.min("reg_id").alias("lowest"))
+    changes = changes.join(lowest, "camera_name")
+    lasting = changes.where("active and reg_id > lowest").groupBy("camera_name").agg(F.min("at").alias("at"))
+    lasting = lasting.select("camera_name", "at", F.lit(END).alias("cmd_id"), F.lit(True).alias("active"))
+    since = lasting.select("camera_name", F.col("at").alias("since"))
+    switched = changes.where("reg_id = lowest").join(since, "camera_name", "left").where("since is null or at <= since")
+    return switched.select("camera_name", "at", "cmd_id", "active").unionByName(lasting)
+
+
 def subscription_topics(registry: DataFrame, prefixes: list[str]) -> DataFrame:
     """Comma-joined topic list per prefix over active documents in reg_id order (one row per prefix)."""
     spark = registry.sparkSession

@@ -311,9 +311,11 @@ class Tracker:
         iou_threshold: float = 0.3,
         next_id: int = 1,
         report_all: bool = False,
+        report_boxes: bool = False,
     ):
         self.max_age = max_age
         self.report_all = report_all
+        self.report_boxes = report_boxes
         self.min_hits = min_hits
         self.iou_threshold = iou_threshold
         self.next_id = next_id
@@ -330,7 +332,8 @@ class Tracker:
 
         Rows are ``(track_id, x1, y1, x2, y2)``, newest track first. With ``report_all`` every
         track alive in the frame is returned, extended by ``(age, hits, hit_streak,
-        time_since_update, emitted)``.
+        time_since_update, emitted)``. With ``report_boxes`` every track that a box of the frame started
+        or matched is returned, extended by ``(emitted, position of the box in dets)``.
         """
         self.last_frame = frame
         boxes = dets.tolist() if isinstance(dets, np.ndarray) else [list(d) for d in dets]
@@ -345,9 +348,12 @@ class Tracker:
             matches, un_d, _, _ = associate(_iou(boxes, predicted), self.iou_threshold)
         else:
             matches, un_d = [], list(range(len(boxes)))
+        boxes_of = {}
         for d, t in matches:
             kept[t].correct(_centre(*boxes[d]))
+            boxes_of[kept[t].id] = d
         for d in un_d:
+            boxes_of[self.next_id] = d
             self.tracks.append(Track(self.next_id, _centre(*boxes[d])))
             self.next_id += 1
             self.births += 1
@@ -355,12 +361,14 @@ class Tracker:
         alive = []
         for t in reversed(self.tracks):
             shown = t.since < 1 and (t.streak >= self.min_hits or frame <= self.min_hits)
-            if shown or self.report_all:
+            if shown or self.report_all or (self.report_boxes and t.id in boxes_of):
                 box = _corners(*t.x)
                 corners = box if box is not None else self._raw_corners(t.x)
                 row = (t.id, *corners)
                 if self.report_all:
                     row = (*row, t.age, t.hits, t.streak, t.since, shown)
+                elif self.report_boxes:
+                    row = (*row, shown, boxes_of[t.id])
                 out.append(row)
             if t.since <= self.max_age:
                 alive.append(t)

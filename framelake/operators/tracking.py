@@ -87,7 +87,7 @@ def _chunks(boxes: DataFrame, seq: str, frame: str, max_age: int) -> DataFrame:
 
 RAW_SCHEMA = (
     "{seq} string, chunk bigint, {frame} bigint, track_id bigint, x1 double, y1 double, x2 double, y2 double, "
-    "age bigint, hits bigint, hit_streak bigint, time_since_update bigint, emitted boolean, "
+    "age bigint, hits bigint, hit_streak bigint, time_since_update bigint, emitted boolean, box_no bigint, "
     "births bigint, seconds double, frames bigint, began string, ended string, state string, carried array<bigint>"
 )
 
@@ -103,6 +103,7 @@ RAW_COLUMNS = [
     "hit_streak",
     "time_since_update",
     "emitted",
+    "box_no",
     "births",
     "seconds",
     "frames",
@@ -114,7 +115,8 @@ RAW_COLUMNS = [
 
 
 def _track_sorted_partitions(
-    seq: str, frame: str, max_age: int, min_hits: int, iou_threshold: float, report_all: bool, piece: int | None = None
+    seq: str, frame: str, max_age: int, min_hits: int, iou_threshold: float, report_all: bool, piece: int | None = None,
+    report_boxes: bool = False,
 ):
     """mapInPandas body: rows arrive sorted by (sequence, chunk, frame, order) within a partition.
 
@@ -152,21 +154,22 @@ def _track_sorted_partitions(
                 if piece and frames >= piece - max_age - 1:
                     t.advance_to(key[1] + piece)
                     ended = t.outlook(), t.to_json(), [track.id for track in t.tracks]
-                empty = (None,) * 10
+                empty = (None,) * 11
                 out.append((key[0], key[1], None, *empty, t.births, state["seconds"], frames, state["began"], *ended))
 
         def add(key, f, row):
             if report_all:
                 tid, x1, y1, x2, y2, age, hits, streak, since, shown = row
-                out.append((key[0], key[1], f, tid, x1, y1, x2, y2, age, hits, streak, since, shown, *(None,) * 7))
+                out.append((key[0], key[1], f, tid, x1, y1, x2, y2, age, hits, streak, since, shown, *(None,) * 8))
             else:
-                tid, x1, y1, x2, y2 = row
-                out.append((key[0], key[1], f, tid, x1, y1, x2, y2, None, None, None, None, True, *(None,) * 7))
+                tid, x1, y1, x2, y2, shown, box_no = row if report_boxes else (*row, True, None)
+                out.append((key[0], key[1], f, tid, x1, y1, x2, y2, None, None, None, None, shown, box_no, *(None,) * 7))
 
         def process(key, f, dets, given=None):
             if key != state["key"]:
                 close_chunk()
                 t = Tracker.from_json(given) if given else Tracker(max_age, min_hits, iou_threshold, report_all=report_all)
+                t.report_boxes = report_boxes
                 if not given:
                     t.last_frame = f - 1
                 state.update(tracker=t, key=key, seconds=0.0, own=False, warm=bool(given) or f < key[1])
@@ -290,6 +293,7 @@ def run_tracker(
     partitions: int | None = None,
     piece: int = PIECE,
     overlap: int = OVERLAP,
+    report_boxes: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Track corner boxes per sequence; returns ``(track_rows, chunk_summary)``.
 
@@ -298,6 +302,9 @@ def run_tracker(
     per chunk with ``chunk`` (its first frame), ``births``, ``first_id``, ``seconds`` spent in the
     tracker and ``frames`` stepped. Chunks of more than ``piece`` frames are tracked in pieces, but not
     when all counters are reported, which reach back to a track's birth.
+
+    With ``report_boxes`` there is a row for every box that started or matched a track, with ``emitted`` and
+    ``box_no``, the box's position from 0 among those of its frame in ``order``.
     """
     spark = boxes.sparkSession
     # Chunks differ a lot in length; a few tasks per core keep the longest from idling the rest.
@@ -308,7 +315,7 @@ def run_tracker(
     chunked = boxes.join(_chunks(boxes, seq, frame, max_age), [seq, frame])
     if not report_all:
         chunked = _cut(chunked, frame, piece, overlap)
-    work = _track_sorted_partitions(seq, frame, max_age, min_hits, iou_threshold, report_all, None if report_all else piece)
+    work = _track_sorted_partitions(seq, frame, max_age, min_hits, iou_threshold, report_all, None if report_all else piece, report_boxes)
     ordered = chunked.repartition(n, seq, "chunk").sortWithinPartitions(seq, "chunk", frame, order)
     raw = ordered.select(seq, "chunk", frame, "x1", "y1", "x2", "y2").mapInPandas(work, RAW_SCHEMA.format(seq=seq, frame=frame))
     # The tracker output is read twice (tracks and per-chunk births); it is computed once and
@@ -330,7 +337,7 @@ def run_tracker(
         "began",
         "carried",
     )
-    extra = ["age", "hits", "hit_streak", "time_since_update", "emitted"] if report_all else []
+    extra = ["age", "hits", "hit_streak", "time_since_update", "emitted"] if report_all else ["emitted", "box_no"] if report_boxes else []
     tracks = shared.where(F.col("births").isNull()).join(chunks.select(seq, "chunk", "first_id"), [seq, "chunk"])
     track_id = F.col("track_id") + F.col("first_id") - 1
     if in_pieces:

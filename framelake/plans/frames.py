@@ -262,6 +262,30 @@ def active_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("topic", "partition", "offset", "timestamp", "value")
 
 
+def records_while_active(messages: DataFrame, registry: DataFrame, commands: DataFrame) -> DataFrame:
+    """Distinct records whose topic was an active camera at their ``timestamp``.
+
+    A command counts from the very time it was issued. The last change before each record is found on the
+    records' keys alone, block by block of a day, so payloads aren't sorted and no record meets every change.
+    """
+    changes = reg.activity_changes(registry, commands).select(
+        F.col("camera_name").alias("topic"), "at", "cmd_id", F.struct("at", "cmd_id", "active").alias("change")
+    )
+    records = distinct_records(messages).select("topic", "partition", "offset", "timestamp", "value")
+    keys = messages.select(*RECORD, F.unix_micros("timestamp").alias("at")).distinct()
+    day = F.floor(F.col("at") / F.lit(reg.DAY_MICROS))
+    both = keys.unionByName(changes, allowMissingColumns=True)
+    # At the same time, changes come before the records.
+    order = ["at", F.col("change").isNull(), "cmd_id"]
+    known = running_max(both, ["topic"], order, day, "change", "latest")
+    return records.join(known.where("offset is not null and latest.active").select(*RECORD), RECORD, "left_semi")
+
+
+def frames_while_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frame records that arrived while their camera was switched on, by the admin commands up to then."""
+    return records_while_active(tables.messages(spark, data_dir), tables.registry(spark, data_dir), tables.commands(spark, data_dir))
+
+
 def decodable_records(messages: DataFrame) -> DataFrame:
     """Distinct decodable records with their size; no pixels are read."""
     geo = bmp.geometry("value")
@@ -282,11 +306,15 @@ FROM g WHERE ok
 """
 
 
-def number_frames(spark: SparkSession, data_dir: str, fps: int = 30) -> DataFrame:
-    """Position of each decodable record in its topic's arrival order and its playback time."""
-    d = decodable_records(tables.messages(spark, data_dir))
+def numbered_records(messages: DataFrame, fps: int = 30) -> DataFrame:
+    """Position of each decodable record in its topic's arrival order, its playback time and its size."""
+    d = decodable_records(messages)
     n = number_rows(d, ["topic"], ["offset", "partition"], _offset_block(), "frame_no")
-    return n.select(*RECORD, "frame_no", ((F.col("frame_no") - 1) / F.lit(float(fps))).alias("play_seconds"))
+    return n.select(*RECORD, "frame_no", ((F.col("frame_no") - 1) / F.lit(float(fps))).alias("play_seconds"), "width", "height")
+
+
+def number_frames(spark: SparkSession, data_dir: str, fps: int = 30) -> DataFrame:
+    return numbered_records(tables.messages(spark, data_dir), fps).drop("width", "height")
 
 
 VIDEO_GEOMETRY_SQL = f"""
