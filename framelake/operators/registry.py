@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelake.operators.ordered import number_rows, previous_row
+from framelake.session import materialize
 
 REGISTRY_COLUMNS = ["reg_id", "camera_name", "camera_path", "is_activated"]
 
@@ -187,7 +188,7 @@ def activity_changes(registry: DataFrame, commands: DataFrame) -> DataFrame:
         "camera_name", "reg_id", F.lit(BEGINNING).alias("at"), F.lit(-1).cast("bigint").alias("cmd_id"),
         F.col("is_activated").eqNullSafe(True).alias("active"),
     )
-    changes = given.unionByName(applied).where(_named())
+    changes = materialize(given.unionByName(applied).where(_named()))
     lowest = changes.groupBy("camera_name").agg(F.min("reg_id").alias("lowest"))
     changes = changes.join(lowest, "camera_name")
     lasting = changes.where("active and reg_id > lowest").groupBy("camera_name").agg(F.min("at").alias("at"))
