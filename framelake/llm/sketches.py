@@ -111,14 +111,13 @@ def merged_sketches(sketches: DataFrame, key: str, k: int = SIZE) -> DataFrame:
 def _blocks(docs: DataFrame, doc_id: Column) -> DataFrame:
     """``docs`` cut into blocks of descending doc_id, each followed by the first documents of the next block.
 
-    The number of blocks follows the number of shuffle partitions, not the data, so the table of
-    first documents is small at every size.
+    Blocks hold about equally many documents, however doc_ids are spread. Their number follows the
+    number of shuffle partitions, not the data, so the table of first documents is small at every size.
     """
     count = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    low, high = docs.agg(F.min(doc_id), F.max(doc_id)).first()
-    low, high = low or 0, high or 0
-    width = (high - low) // count + 1
-    block = F.coalesce(((F.lit(high).cast("decimal(20,0)") - doc_id) / width).cast("bigint"), F.lit(count + 1))
+    cuts = docs.agg(F.percentile_approx(doc_id, [n / count for n in range(1, count)], 100 * count)).first()[0]
+    greater = F.size(F.filter(F.lit(sorted(set(cuts or []))).cast("array<bigint>"), lambda cut: cut >= doc_id))
+    block = F.when(doc_id.isNull(), count + 1).otherwise(greater).cast("bigint")
     heads = docs.groupBy(block.alias("_own")).agg(F.max(doc_id).alias("_head"))
     order = Window.orderBy("_own")
     first = F.first("_own").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from framelake.llm import sketches as sk
 from framelake.llm.shingles import shingle_hashes
@@ -76,3 +77,9 @@ def test_many_keys_in_one_partition_merge_once(spark):
     got = sk.merged_sketches(rows.coalesce(1), "key").collect()
     whole = sk.encode(sk.sketch(b"alpha beta gamma", shingle=1))
     assert len(got) == 30_000 == len({r.key for r in got}) and {r.fingerprint for r in got} == {whole}
+
+
+def test_an_outlying_doc_id_leaves_blocks_even(spark):
+    ids = spark.range(20_000).selectExpr("if(id = 0, 1L << 60, id) AS doc_id")
+    sizes = sk._blocks(ids, F.col("doc_id")).where("not next").groupBy("block").count().agg(F.max("count"), F.sum("count")).first()
+    assert sizes[0] < 1000 and sizes[1] == 20_000
