@@ -5,6 +5,7 @@ import pytest
 
 from support import check_sql, same_value
 from framelake.functions import bmp
+from framelake.operators import frames as fr
 from framelake.plans import frames
 
 
@@ -95,3 +96,16 @@ def test_transcode_round_trip(spark, tiny_dir, tmp_path):
             max(abs(means[0] - d.mean_b), abs(means[1] - d.mean_g), abs(means[2] - d.mean_r)) <= 3
             for d in by_size[(im.width, im.height)]
         )
+
+
+def test_tensor_written_over_an_earlier_one():
+    rng = np.random.default_rng(3)
+    earlier = fr.to_tensor(rng.integers(0, 256, (31, 17, 3), dtype=np.uint8))
+    img = rng.integers(0, 256, (23, 50, 3), dtype=np.uint8)
+    tensor = fr.to_tensor(img, out=earlier)
+    assert np.shares_memory(tensor, earlier)
+    at = lambda n: (np.arange(416) + 0.5) * n / 416 - 0.5
+    for plane, channel in zip(tensor.reshape(3, 416, 416), (2, 1, 0)):
+        rows = np.array([np.interp(at(50), np.arange(50), line) for line in img[..., channel]])
+        expected = np.array([np.interp(at(23), np.arange(23), column) for column in rows.T]).T
+        assert np.allclose(plane, expected * 0.00392, atol=1e-6)
