@@ -84,3 +84,15 @@ def test_tracks_run_out_frame_by_frame(spark, tmp_path):
     assert frames[:5] == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 1)] and frames[-1] == (12, 2)
     births = sorted(tuple(r) for r in tracking.number_tracks(spark, str(tmp_path)).collect())
     assert births == [("s", 1, 1), ("s", 12, 2)]
+
+
+def test_files_of_a_small_result_are_spread_over_tasks(spark, tmp_path):
+    lines = spark.range(40).selectExpr("concat('s', id) AS sequence", "id AS n", "'line' AS line").coalesce(1)
+    context = spark.sparkContext
+    context.setJobGroup("result files", "")
+    written = mot.write_per_key(lines, "sequence", ["n"], str(tmp_path), lambda s: f"{s}.txt")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("result files") for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) >= context.defaultParallelism > 1
+    assert len(written) == 40 and (tmp_path / "s7.txt").read_text() == "line\n"
