@@ -96,3 +96,17 @@ def test_files_of_a_small_result_are_spread_over_tasks(spark, tmp_path):
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("result files") for s in tracker.getJobInfo(job).stageIds]
     assert max(s.numTasks for s in stages if s) >= context.defaultParallelism > 1
     assert len(written) == 40 and (tmp_path / "s7.txt").read_text() == "line\n"
+
+
+def test_result_files_keep_unusual_names_and_replace_older_ones(spark, tmp_path):
+    names = ["a b", "50%", "x=1", "tür", "[k]"]
+    for text in ("old", "new"):
+        lines = spark.createDataFrame([(n, 1, text) for n in names], "sequence string, n int, line string")
+        written = mot.write_per_key(lines, "sequence", ["n"], str(tmp_path / "r[1]"), lambda s: f"out/{s}.txt")
+        assert len(written) == len(names)
+        assert {f.name: f.read_text() for f in (tmp_path / "r[1]/out").glob("*.txt")} == {f"{n}.txt": f"{text}\n" for n in names}
+
+
+def test_result_lines_are_computed_once(spark, tiny_dir):
+    lines = tracking.write_mot_results(spark, tiny_dir)
+    assert "Window" not in lines._jdf.queryExecution().optimizedPlan().toString()
